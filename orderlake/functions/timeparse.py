@@ -40,7 +40,7 @@ def parse_instant(text: Column) -> Column:
 
 def parse_date_key(text: Column) -> Column:
     """Date written as exactly ``yyyy-MM-dd`` naming a real day, else null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_prefix(text: Column) -> Column:

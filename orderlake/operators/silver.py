@@ -138,3 +138,28 @@ def bad_order_rows(silver_reasons: DataFrame) -> DataFrame:
     return silver_reasons.where(F.col("dq_flag") == "BAD").select(
         "order_id", "seller_id", "total_amount", F.col("dq_reasons").alias("reasons")
     )
+
+
+def latest_state(bronze: DataFrame) -> DataFrame:
+    """Latest raw version of every order with its parsed instants: the state an upsert merges into."""
+    keyed = with_instants(drop_null_keys(bronze.select(*BRONZE_COLUMNS)))
+    return latest_versions(keyed, "order_id", BRONZE_COLUMNS)
+
+
+def upsert_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw Bronze rows into the latest-version state.
+
+    Per order id the winner among the stored version and the new rows
+    follows the Silver order, so the merged state (and Silver cleaned from
+    it) equals a full rebuild over all rows, whatever the batch boundaries.
+    One shuffle of state and batch on ``order_id``; partial aggregation
+    keeps a hot id from landing whole in one task.
+    """
+    new = with_instants(drop_null_keys(batch.select(*BRONZE_COLUMNS)))
+    cols = [EVENT_INSTANT, INGEST_INSTANT] + BRONZE_COLUMNS
+    return latest_versions(state.select(*cols).unionByName(new.select(*cols)), "order_id", BRONZE_COLUMNS)
+
+
+def silver_of_state(state: DataFrame) -> DataFrame:
+    """Silver rows from a latest-version state."""
+    return clean_orders(state).select(*SILVER_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import gold, reports, silver
 from orderlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMA
 from orderlake.session import ensure_utc, lake_path
+from orderlake.sources import versions
 from orderlake.sources.tables import read_table, table_path, write_partitioned, write_snapshot
 
 
@@ -134,3 +135,54 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.agg_seller_daily(silver_frame(spark, data_dir))
+
+
+# ------------------------------------------------------------------ incremental Silver
+
+def upsert_silver_tables(spark: SparkSession, root: str, batch: DataFrame) -> int:
+    """Merge a batch of Bronze rows into the versioned Silver table at ``root``.
+
+    A version holds ``silver`` and ``latest`` (the raw latest version of each
+    order, which the next merge compares against).  The new version is
+    committed only after both are written, so readers of ``root`` never
+    see a half-applied batch.
+    """
+    current = versions.latest_path(spark, root)
+    if current is None:
+        state = silver.latest_state(batch)
+    else:
+        stored = spark.read.parquet(f"{current}/latest")
+        state = silver.upsert_latest(stored, batch)
+    new_version = versions.next_version(spark, root)
+    base = versions.version_path(root, new_version)
+    write_snapshot(state, f"{base}/latest")
+    written = spark.read.parquet(f"{base}/latest")
+    write_snapshot(silver.silver_of_state(written), f"{base}/silver")
+    versions.commit(spark, root, new_version)
+    return new_version
+
+
+def read_versioned_silver(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{versions.latest_path(spark, root)}/silver")
+
+
+def upsert_silver_incremental(spark: SparkSession, data_dir: str, split_at: str = "2026-03-15") -> DataFrame:
+    """Build Silver from Bronze rows that arrived before ``split_at``, then upsert the rest.
+
+    Rows are split on the raw ``ingested_at`` text.  The result equals a full
+    rebuild over all of Bronze.
+    """
+    raw = bronze(spark, data_dir)
+    root = lake_path(spark, "upsert_silver_incremental", table_path(data_dir, "bronze_orders"))
+    early = F.coalesce(F.col("ingested_at") < F.lit(split_at), F.lit(False))
+    first = raw.where(early)
+    second = raw.where(~early)
+    # a fresh history for this run: start from the first batch alone
+    state = silver.latest_state(first)
+    v = versions.next_version(spark, root)
+    base = versions.version_path(root, v)
+    write_snapshot(state, f"{base}/latest")
+    write_snapshot(silver.silver_of_state(spark.read.parquet(f"{base}/latest")), f"{base}/silver")
+    versions.commit(spark, root, v)
+    upsert_silver_tables(spark, root, second)
+    return read_versioned_silver(spark, root)
