@@ -36,6 +36,11 @@ def as_query(statement: str) -> str:
     return f"SELECT * FROM (\n{statement}\n)"
 
 
+def _first_line(exc: Exception) -> str:
+    lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+    return f"{type(exc).__name__}: {lines[0] if lines else ''}"
+
+
 @dataclass
 class Answer:
     statement: str
@@ -51,7 +56,7 @@ def query_gold(spark: SparkSession, sql_text: str) -> Answer:
     try:
         return Answer(statement, spark.sql(as_query(statement)), None)
     except Exception as exc:  # analysis and parse errors are answers, not failures
-        return Answer(statement, None, f"{type(exc).__name__}: {exc}".splitlines()[0])
+        return Answer(statement, None, _first_line(exc))
 
 
 def run_and_count(result: DataFrame) -> int:
@@ -79,7 +84,7 @@ def answer_questions(spark: SparkSession, questions: DataFrame) -> DataFrame:
             try:
                 n_rows = run_and_count(answer.result)
             except Exception as exc:  # runtime errors (bad casts, ...) also fail the question
-                error = f"{type(exc).__name__}: {exc}".splitlines()[0]
+                error = _first_line(exc)
         rows.append((q.query_id, q.question, answer.statement, error is None, n_rows if error is None else None, error))
     return spark.createDataFrame(rows, ANSWER_SCHEMA)
 

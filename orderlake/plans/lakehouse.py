@@ -18,6 +18,12 @@ from orderlake.sources import versions
 from orderlake.sources.tables import read_table, table_path, write_partitioned, write_snapshot
 
 
+GOLD_REPORT_SCHEMA = (
+    "fact_rows bigint, seller_rows bigint, product_rows bigint, rollup_rows bigint, total_gmv double"
+)
+BUILD_REPORT_SCHEMA = "bronze_rows bigint, deduped_rows bigint, silver_rows bigint, bad_rows bigint, " + GOLD_REPORT_SCHEMA
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, data_dir, "bronze_orders")
@@ -100,18 +106,17 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lake_path(spark, "build_gold", table_path(data_dir, "bronze_orders"))
     s = build_silver_tables(spark, bronze(spark, data_dir), f"{out}/silver")
     tables = read_gold(spark, build_gold_tables(spark, s["flat"], f"{out}/gold"))
-    return gold_counts(tables)
+    return spark.createDataFrame([tuple(gold_counts(tables).first())], GOLD_REPORT_SCHEMA)
 
 
 def build_lakehouse_tables(spark: SparkSession, bronze_df: DataFrame, root: str) -> tuple[dict, DataFrame]:
     s = build_silver_tables(spark, bronze_df, f"{root}/silver")
     paths = build_gold_tables(spark, s["flat"], f"{root}/gold")
-    tables = read_gold(spark, paths)
-    stage = spark.createDataFrame(
-        [(s["bronze_rows"], s["deduped_rows"], s["silver_rows"], s["bad_rows"])],
-        "bronze_rows bigint, deduped_rows bigint, silver_rows bigint, bad_rows bigint",
+    g = gold_counts(read_gold(spark, paths)).first()
+    # the report row is taken when the job finishes, so a later rebuild cannot change it
+    return paths, spark.createDataFrame(
+        [(s["bronze_rows"], s["deduped_rows"], s["silver_rows"], s["bad_rows"], *g)], BUILD_REPORT_SCHEMA
     )
-    return paths, stage.crossJoin(gold_counts(tables))
 
 
 def build_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
