@@ -42,29 +42,52 @@ IS_OBJECT = "_is_object"
 ERROR_TYPE = "array<struct<path:string,rule:string>>"
 
 
+KEYS = "_keys"
+
+
+def _type_col(name: str) -> str:
+    return f"_t_{name}"
+
+
 def parse_messages(df: DataFrame) -> DataFrame:
-    """Add the message text, its parsed Variant and whether it is a JSON object."""
+    """Add the message text, its parsed Variant, whether it is an object, and field types.
+
+    The Variant and the per-field type names are produced by ``inline``
+    (a generator), so Catalyst cannot inline the parse into every rule that
+    reads it: each record is parsed once however many rules look at it.
+    """
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    parsed = F.try_parse_json(F.col(TEXT))
-    return (
-        df.withColumn(TEXT, text)
-        .withColumn(VARIANT, parsed)
-        .withColumn(IS_OBJECT, F.schema_of_variant(F.col(VARIANT)).startswith("OBJECT<"))
-    )
+    with_text = df.withColumn(TEXT, text)
+    parsed = with_text.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(TEXT)).alias(VARIANT)))))
+    facts = [
+        F.schema_of_variant(F.col(VARIANT)).startswith("OBJECT<").alias(IS_OBJECT),
+        F.json_object_keys(F.col(TEXT)).alias(KEYS),
+    ] + [
+        F.schema_of_variant(F.try_variant_get(F.col(VARIANT), f"$.{k}", "variant")).alias(_type_col(k))
+        for k in DECLARED
+    ]
+    return parsed.select("*", F.inline(F.array(F.struct(*facts))))
+
 
+def helper_columns() -> list[str]:
+    """Columns ``parse_messages`` adds."""
+    return [TEXT, VARIANT, IS_OBJECT, KEYS] + [_type_col(k) for k in DECLARED]
 
-def field(name: str) -> Column:
-    """The Variant of one top-level key; SQL null when the key is absent."""
-    return F.try_variant_get(F.col(VARIANT), f"$.{name}", "variant")
+
+def json_type(name: str) -> Column:
+    """Variant type name of a key's value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, ...
+
+    Null when the key is absent.
+    """
+    return F.col(_type_col(name))
 
 
 def present(name: str) -> Column:
-    return field(name).isNotNull()
+    return json_type(name).isNotNull()
 
 
-def json_type(name: str) -> Column:
-    """Variant type name of a key's value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, ..."""
-    return F.schema_of_variant(field(name))
+def is_null_or_absent(name: str) -> Column:
+    return json_type(name).isNull() | (json_type(name) == "VOID")
 
 
 def is_string(name: str) -> Column:
@@ -99,8 +122,13 @@ def _err(path: str, rule: str) -> Column:
     return F.struct(F.lit(path).alias("path"), F.lit(rule).alias("rule"))
 
 
+def _rule(cond: Column, path: str, rule: str) -> Column:
+    """``[(path, rule)]`` when ``cond`` holds, else ``[]``."""
+    return F.when(cond, F.array(_err(path, rule)).cast(ERROR_TYPE)).otherwise(empty_errors())
+
+
 def _on_object(cond: Column, path: str, rule: str) -> Column:
-    return F.when(F.col(IS_OBJECT) & cond, _err(path, rule))
+    return _rule(F.col(IS_OBJECT) & cond, path, rule)
 
 
 # ------------------------------------------------------------------ one rule each
@@ -110,7 +138,7 @@ def required_errors() -> list[Column]:
 
 
 def type_errors() -> list[Column]:
-    root = F.when(F.col(VARIANT).isNotNull() & ~F.col(IS_OBJECT), _err("$", "type"))
+    root = _rule(F.col(VARIANT).isNotNull() & ~F.col(IS_OBJECT), "$", "type")
     return [root] + [_on_object(present(k) & ~type_ok(k), f"$.{k}", "type") for k in DECLARED]
 
 
@@ -141,7 +169,7 @@ def minimum_errors() -> list[Column]:
 
 def extra_keys() -> Column:
     """Sorted distinct keys of the object that the contract does not declare."""
-    keys = F.json_object_keys(F.col(TEXT))
+    keys = F.col(KEYS)
     return F.array_sort(F.array_distinct(F.array_except(keys, F.array(*[F.lit(k) for k in DECLARED]))))
 
 
@@ -165,7 +193,7 @@ def _valid_calendar_time(text: Column) -> Column:
 
 
 def malformed_errors() -> list[Column]:
-    return [F.when(F.col(VARIANT).isNull(), _err("$", "malformed"))]
+    return [_rule(F.col(VARIANT).isNull(), "$", "malformed")]
 
 
 RULES = {
@@ -178,11 +206,19 @@ RULES = {
 }
 
 
+def empty_errors() -> Column:
+    return F.array().cast(ERROR_TYPE)
+
+
 def collect_errors(rules: list[Column]) -> Column:
-    """Array of the (path, rule) errors that apply; null entries are dropped."""
+    """Array of the (path, rule) errors that apply.
+
+    Each rule is a zero- or one-element array; flattening them stays in
+    generated code (unlike a lambda-based filter).
+    """
     if not rules:
-        return F.array().cast(ERROR_TYPE)
-    return F.array_compact(F.array(*rules)).cast(ERROR_TYPE)
+        return empty_errors()
+    return F.flatten(F.array(*rules))
 
 
 def all_errors(check_format: bool = False) -> Column:
@@ -250,7 +286,7 @@ def check_no_extra_fields(messages: DataFrame) -> DataFrame:
 def split_valid(messages: DataFrame, check_format: bool = False) -> tuple[DataFrame, DataFrame]:
     """(valid messages, rejected records with their raw text and errors)."""
     parsed = parse_messages(messages).withColumn("errors", all_errors(check_format))
-    valid = parsed.where(F.size("errors") == 0).drop(TEXT, VARIANT, IS_OBJECT, "errors")
+    valid = parsed.where(F.size("errors") == 0).drop(*helper_columns(), "errors")
     rejected = parsed.where(F.size("errors") > 0).select(
         "partition", "offset", F.col(TEXT).alias("event"), "errors"
     )

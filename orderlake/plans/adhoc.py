@@ -25,7 +25,7 @@ def gold_tables(spark: SparkSession, data_dir: str) -> dict:
 def _written_gold(spark: SparkSession, data_dir: str, job: str) -> dict:
     """Build the lakehouse for ``data_dir`` once and read the Gold tables back."""
     root = lake_path(spark, job, table_path(data_dir, "bronze_orders"))
-    paths, _ = build_lakehouse_tables(spark, bronze(spark, data_dir), root)
+    paths, _ = build_lakehouse_tables(spark, bronze(spark, data_dir), root, partitioned=False)
     return {name: spark.read.schema(GOLD_SCHEMAS[name]).parquet(p) for name, p in paths.items()}
 
 
@@ -75,5 +75,5 @@ def layer_counts_at(spark: SparkSession, bronze_path: str, silver_path: str, gol
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lakehouse for ``data_dir`` and count the rows of each layer."""
     root = lake_path(spark, "layer_counts", table_path(data_dir, "bronze_orders"))
-    build_lakehouse_tables(spark, bronze(spark, data_dir), root)
+    build_lakehouse_tables(spark, bronze(spark, data_dir), root, partitioned=False)
     return layer_counts_at(spark, table_path(data_dir, "bronze_orders"), f"{root}/silver/orders", f"{root}/gold")

@@ -44,8 +44,8 @@ def dedup_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.dedup_latest_orders(bronze(spark, data_dir))
 
 
-def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str) -> dict:
-    """Write Silver flat (``orders``) and partitioned (``partitioned``) under ``out_dir``.
+def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str, partitioned: bool = True) -> dict:
+    """Write Silver flat (``orders``) and, with ``partitioned``, by (order_date, category).
 
     Returns the row counts the job reports: Bronze, deduplicated, Silver and BAD.
     """
@@ -53,7 +53,8 @@ def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str)
     flat = f"{out_dir}/orders"
     write_snapshot(silver_df, flat)
     written = spark.read.schema(SILVER_SCHEMA).parquet(flat)
-    write_partitioned(written, f"{out_dir}/partitioned", ["order_date", "category"], ["order_id"])
+    if partitioned:
+        write_partitioned(written, f"{out_dir}/partitioned", ["order_date", "category"], ["order_id"])
     stats = reports.dedup_stats(bronze_df).crossJoin(
         written.agg(F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("dq_flag") == "BAD").alias("bad_rows"))
     ).first()
@@ -109,8 +110,11 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(gold_counts(tables).first())], GOLD_REPORT_SCHEMA)
 
 
-def build_lakehouse_tables(spark: SparkSession, bronze_df: DataFrame, root: str) -> tuple[dict, DataFrame]:
-    s = build_silver_tables(spark, bronze_df, f"{root}/silver")
+def build_lakehouse_tables(
+    spark: SparkSession, bronze_df: DataFrame, root: str, partitioned: bool = True
+) -> tuple[dict, DataFrame]:
+    """Write Silver and the four Gold tables under ``root``; return Gold paths and the stage counts."""
+    s = build_silver_tables(spark, bronze_df, f"{root}/silver", partitioned)
     paths = build_gold_tables(spark, s["flat"], f"{root}/gold")
     g = gold_counts(read_gold(spark, paths)).first()
     # the report row is taken when the job finishes, so a later rebuild cannot change it
