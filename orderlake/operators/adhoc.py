@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import CalendarIntervalType, DayTimeIntervalType, NullType, YearMonthIntervalType
 
 GOLD_VIEWS = ["fact_orders", "dim_seller", "dim_product", "agg_seller_daily"]
 
@@ -59,21 +60,43 @@ def query_gold(spark: SparkSession, sql_text: str) -> Answer:
         return Answer(statement, None, _first_line(exc))
 
 
-def run_and_count(result: DataFrame) -> int:
-    """Run a query to the end, evaluating every column, and return its row count."""
+def run_and_count(result: DataFrame, keep_at: str | None = None) -> int:
+    """Run a query to the end, evaluating every column, and return its row count.
+
+    With ``keep_at`` the result is written there as Parquet (duplicate
+    column names get their position appended); otherwise it goes to the
+    noop sink.
+    """
     observation = Observation()
-    result.observe(observation, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    observed = result.observe(observation, F.count(F.lit(1)).alias("n"))
+    if keep_at is None:
+        observed.write.format("noop").mode("overwrite").save()
+    else:
+        names = observed.columns
+        unique = [n if names.count(n) == 1 else f"{n}_{i + 1}" for i, n in enumerate(names)]
+        renamed = observed.toDF(*unique)
+        storable = [
+            F.col(f"`{f.name}`").cast("string").alias(f.name) if _not_storable(f.dataType) else F.col(f"`{f.name}`")
+            for f in renamed.schema.fields
+        ]
+        renamed.select(*storable).write.mode("overwrite").parquet(keep_at)
     return observation.get["n"]
 
 
+def _not_storable(dtype) -> bool:
+    """Types a query may return that Parquet cannot hold; they are kept as text."""
+    return isinstance(dtype, (NullType, DayTimeIntervalType, YearMonthIntervalType, CalendarIntervalType))
+
+
 ANSWER_SCHEMA = "query_id bigint, question string, statement string, ok boolean, n_rows bigint, error string"
 
 
-def answer_questions(spark: SparkSession, questions: DataFrame) -> DataFrame:
+def answer_questions(spark: SparkSession, questions: DataFrame, results_dir: str | None = None) -> DataFrame:
     """Run every saved question and report whether it ran and how many rows it gave.
 
     The statements are a small catalogue of analyst questions, so they are
-    read to the driver; each statement then runs as its own Spark job.
+    read to the driver; each statement then runs as its own Spark job.  With
+    ``results_dir`` each result is kept as ``<results_dir>/query_id=<id>``.
     """
     rows = []
     for q in questions.select("query_id", "question", "sql_text").orderBy("query_id").collect():
@@ -81,8 +104,9 @@ def answer_questions(spark: SparkSession, questions: DataFrame) -> DataFrame:
         n_rows = None
         error = answer.error
         if answer.result is not None:
+            keep_at = f"{results_dir}/query_id={q.query_id}" if results_dir else None
             try:
-                n_rows = run_and_count(answer.result)
+                n_rows = run_and_count(answer.result, keep_at)
             except Exception as exc:  # runtime errors (bad casts, ...) also fail the question
                 error = _first_line(exc)
         rows.append((q.query_id, q.question, answer.statement, error is None, n_rows if error is None else None, error))

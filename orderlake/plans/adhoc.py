@@ -38,12 +38,14 @@ def answer_saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every saved analyst question over the Gold views.
 
     The full answers (statement, ok, rows, error) are written to the
-    ``answers`` table; the returned frame has query_id, ok and n_rows.
+    ``answers`` table and each result to ``results/query_id=<id>``; the
+    returned frame has query_id, ok and n_rows.
     """
     tables = _written_gold(spark, data_dir, "answer_saved_questions")
     adhoc.register_gold(spark, tables)
-    answers = adhoc.answer_questions(spark, read_table(spark, data_dir, "saved_queries"))
-    out = lake_path(spark, "answer_saved_questions", table_path(data_dir, "saved_queries")) + "/answers"
+    root = lake_path(spark, "answer_saved_questions", table_path(data_dir, "saved_queries"))
+    answers = adhoc.answer_questions(spark, read_table(spark, data_dir, "saved_queries"), f"{root}/results")
+    out = f"{root}/answers"
     write_snapshot(answers, out)
     return spark.read.schema(answers.schema).parquet(out).select("query_id", "ok", "n_rows").orderBy("query_id")
 

@@ -8,6 +8,8 @@ and read them back, so Gold is computed from the written Silver snapshot.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from orderlake.sources import versions
 from orderlake.sources.tables import read_table, table_path, write_partitioned, write_snapshot
 
 
+log = logging.getLogger("orderlake")
+
 GOLD_REPORT_SCHEMA = (
     "fact_rows bigint, seller_rows bigint, product_rows bigint, rollup_rows bigint, total_gmv double"
 )
@@ -58,6 +62,10 @@ def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str,
     stats = reports.dedup_stats(bronze_df).crossJoin(
         written.agg(F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("dq_flag") == "BAD").alias("bad_rows"))
     ).first()
+    log.info(
+        "silver: bronze=%s deduplicated=%s silver=%s bad=%s",
+        stats.bronze_rows, stats.deduped_rows, stats.silver_rows, stats.bad_rows,
+    )
     return {"flat": flat, **stats.asDict()}
 
 

@@ -28,3 +28,16 @@ def test_answers_report_rows_and_errors(spark, sf_small):
     )
     got = {r.query_id: (r.ok, r.n_rows) for r in adhoc.answer_questions(spark, questions).collect()}
     assert got == {1: (True, 1), 2: (False, None), 3: (False, None)}
+
+
+def test_results_are_kept_whatever_their_columns(spark, sf_small, scratch_dir):
+    s = silver.build_silver(bronze(spark, sf_small))
+    adhoc.register_gold(spark, {"fact_orders": gold.fact_orders(s)})
+    questions = spark.createDataFrame(
+        [(1, "q", "SELECT NULL AS nothing, 1 AS a, 2 AS a, INTERVAL 1 DAY AS d FROM fact_orders LIMIT 3")],
+        "query_id long, question string, sql_text string",
+    )
+    got = adhoc.answer_questions(spark, questions, f"{scratch_dir}/results").first()
+    assert (got.ok, got.n_rows) == (True, 3)
+    kept = spark.read.parquet(f"{scratch_dir}/results/query_id=1")
+    assert kept.columns == ["nothing", "a_2", "a_3", "d"] and kept.count() == 3
