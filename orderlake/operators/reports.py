@@ -101,10 +101,12 @@ def seller_scorecard(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         exact_sum(F.col("total_amount")).alias("gmv"),
         F.count_if(F.col("is_cancelled")).alias("cancelled"),
     )
+    # fact rows always carry a seller id, so a plain equi-join keeps both
+    # sides' hash partitioning on seller_id
     names = sellers.select("seller_id", "seller_name")
-    return per_seller.join(names, per_seller.seller_id.eqNullSafe(names.seller_id), "left").select(
-        per_seller.seller_id,
-        names.seller_name,
+    return per_seller.join(names, "seller_id", "left").select(
+        "seller_id",
+        "seller_name",
         "orders",
         "gmv",
         "cancelled",

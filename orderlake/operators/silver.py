@@ -73,19 +73,34 @@ def dedup_latest_orders(bronze: DataFrame) -> DataFrame:
     return latest_versions(keyed, "order_id", BRONZE_COLUMNS).select(*BRONZE_COLUMNS)
 
 
-def quality_reasons(df: DataFrame) -> Column:
-    """Sorted reasons a raw row is BAD (empty when GOOD).
+def _reason_checks() -> dict[str, Column]:
+    """Each reason a raw row is BAD, as a boolean, in reason-name order.
 
     Raw values decide: a null total is GOOD (it is filled with 0.0 later),
     an explicit total of 0 or less is not.
     """
-    return F.array_compact(
-        F.array(
-            F.when(F.col("event_ts").isNotNull() & F.col(EVENT_INSTANT).isNull(), F.lit("bad_event_ts")),
-            F.when(F.col("total_amount") <= 0, F.lit("non_positive_total")),
-            F.when(F.col("seller_id").isNull(), F.lit("null_seller_id")),
-        )
-    )
+    return {
+        "bad_event_ts": F.col("event_ts").isNotNull() & F.col(EVENT_INSTANT).isNull(),
+        "non_positive_total": F.coalesce(F.col("total_amount") <= 0, F.lit(False)),
+        "null_seller_id": F.col("seller_id").isNull(),
+    }
+
+
+def is_bad() -> Column:
+    """True when any quality reason applies."""
+    bad = F.lit(False)
+    for check in _reason_checks().values():
+        bad = bad | check
+    return bad
+
+
+def quality_reasons() -> Column:
+    """Sorted reasons a raw row is BAD (empty when GOOD)."""
+    parts = [
+        F.when(check, F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
+        for name, check in _reason_checks().items()
+    ]
+    return F.flatten(F.array(*parts))
 
 
 def clean_orders(latest: DataFrame) -> DataFrame:
@@ -94,7 +109,6 @@ def clean_orders(latest: DataFrame) -> DataFrame:
     Flags are computed from raw values before defaults are filled.  NaN
     prices stay NaN and text is kept exactly.
     """
-    reasons = quality_reasons(latest)
     filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in SILVER_DEFAULTS.items()}
     event_ts = F.col(EVENT_INSTANT)
     cols = {
@@ -116,8 +130,8 @@ def clean_orders(latest: DataFrame) -> DataFrame:
         "order_date": F.to_date(event_ts),
         "order_hour": F.hour(event_ts).cast("int"),
         "is_cancelled": F.col("status").eqNullSafe(F.lit("CANCELLED")),
-        "dq_flag": F.when(F.size(reasons) > 0, F.lit("BAD")).otherwise(F.lit("GOOD")),
-        "dq_reasons": reasons,
+        "dq_flag": F.when(is_bad(), F.lit("BAD")).otherwise(F.lit("GOOD")),
+        "dq_reasons": quality_reasons(),
     }
     return latest.select(*[c.alias(n) for n, c in cols.items()])
 
