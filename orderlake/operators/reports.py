@@ -127,10 +127,20 @@ def top_products_by_category(fact: DataFrame, products: DataFrame, k: int = 3) -
     )
 
 
-def approx_distinct_buyers_by_seller(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per seller: approximate distinct buyers (HyperLogLog++) and exact orders."""
+def approx_distinct(col: str, lg_k: int) -> F.Column:
+    """Aggregate: HyperLogLog estimate of distinct non-null values.
+
+    Uses a DataSketches HLL sketch with 2^lg_k buckets (relative standard
+    error about 1.04 / 2^(lg_k/2)); the sketch is a compact binary buffer
+    that merges cheaply across tasks and stays exact for small counts.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_distinct_buyers_by_seller(fact: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per seller: approximate distinct buyers and exact orders."""
     return fact.groupBy("seller_id").agg(
-        F.approx_count_distinct("buyer_id", rsd).alias("buyers"), F.count(F.lit(1)).alias("orders")
+        approx_distinct("buyer_id", lg_k).alias("buyers"), F.count(F.lit(1)).alias("orders")
     )
 
 
@@ -212,12 +222,12 @@ def silver_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_silver_summary(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders, sellers and buyers over Silver (HyperLogLog++)."""
+def approx_silver_summary(silver: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct orders, sellers and buyers over Silver."""
     return silver.agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
-        F.approx_count_distinct("seller_id", rsd).alias("sellers"),
-        F.approx_count_distinct("buyer_id", rsd).alias("buyers"),
+        approx_distinct("order_id", lg_k).alias("orders"),
+        approx_distinct("seller_id", lg_k).alias("sellers"),
+        approx_distinct("buyer_id", lg_k).alias("buyers"),
     )
 
 
@@ -268,21 +278,26 @@ def bronze_date_partitions(bronze: DataFrame) -> DataFrame:
 
 
 def late_event_report(bronze: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
-    """Per event date: rows, rows that arrived more than ``threshold_seconds`` late, worst delay."""
-    ev = parse_instant(F.col("event_ts"))
-    ing = parse_instant(F.col("ingested_at"))
-    timed = bronze.select(ev.alias("_ev"), ing.alias("_ing")).where(
-        F.col("_ev").isNotNull() & F.col("_ing").isNotNull()
+    """Per event date: rows, rows that arrived more than ``threshold_seconds`` late, worst delay.
+
+    Only rows whose event time and arrival time both parse count.  They are
+    selected inside the aggregate (conditional counts) rather than by a
+    filter over the parsed columns, so each time string is parsed once.
+    """
+    timed = bronze.select(
+        parse_instant(F.col("event_ts")).alias("_ev"), parse_instant(F.col("ingested_at")).alias("_ing")
     )
     delay = micros_between(F.col("_ev"), F.col("_ing"))
+    both = F.col("_ev").isNotNull() & F.col("_ing").isNotNull()
     return (
-        timed.select(F.to_date("_ev").alias("event_date"), delay.alias("_delay"))
+        timed.select(F.to_date("_ev").alias("event_date"), both.alias("_both"), delay.alias("_delay"))
         .groupBy("event_date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_both")).alias("rows"),
             F.count_if(F.col("_delay") > F.lit(threshold_seconds * 1_000_000)).alias("late_rows"),
             F.floor(F.max("_delay") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
         )
+        .where(F.col("event_date").isNotNull() & (F.col("rows") > 0))
         .orderBy("event_date")
     )
 

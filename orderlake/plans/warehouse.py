@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import gold, merges
 from orderlake.operators.warehouse import clustered_fact, clustered_rollup, warehouse_tables
-from orderlake.plans.lakehouse import bronze, silver_frame
+from orderlake.plans.lakehouse import bronze, build_lakehouse_tables, read_gold, silver_frame
 from orderlake.schemas import ROLLUP_SCHEMA
 from orderlake.session import ensure_utc, lake_path
 from orderlake.sources.tables import read_table, table_path
@@ -47,14 +47,15 @@ def merge_rollup_loads_day_seller(spark: SparkSession, data_dir: str) -> DataFra
     ).select("date", "seller_id", "total_orders", "total_gmv", "cancelled_orders")
 
 
-def _gold(spark: SparkSession, data_dir: str) -> dict:
-    s = silver_frame(spark, data_dir)
-    return {
-        "fact_orders": gold.fact_orders(s),
-        "dim_seller": gold.dim_seller(s),
-        "dim_product": gold.dim_product(s),
-        "agg_seller_daily": gold.agg_seller_daily(s),
-    }
+def _written_gold(spark: SparkSession, data_dir: str, job: str) -> dict:
+    """Build Silver and Gold for ``data_dir`` once, written, and read the Gold tables back.
+
+    Loading four tables from written Gold runs the Silver shuffle once
+    instead of once per table.
+    """
+    root = lake_path(spark, job, table_path(data_dir, "bronze_orders"))
+    paths, _ = build_lakehouse_tables(spark, bronze(spark, data_dir), f"{root}/lake", partitioned=False)
+    return read_gold(spark, paths)
 
 
 def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +64,18 @@ def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     The target is the JDBC database named by ``orderlake.warehouse.url``
     when set, else Parquet tables under the lake root.
     """
-    bronze(spark, data_dir)
-    target = spark.conf.get("orderlake.warehouse.url", None) or lake_path(
-        spark, "reload_warehouse", table_path(data_dir, "bronze_orders")
+    gold_tables = _written_gold(spark, data_dir, "reload_warehouse")
+    target = spark.conf.get("orderlake.warehouse.url", None) or (
+        lake_path(spark, "reload_warehouse", table_path(data_dir, "bronze_orders")) + "/warehouse"
     )
-    reload_warehouse_tables(warehouse_tables(_gold(spark, data_dir)), target)
+    reload_warehouse_tables(warehouse_tables(gold_tables), target)
     return read_warehouse_table(spark, target, "fact_orders")
 
 
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse fact stored by month, sorted by seller and time within each month."""
-    bronze(spark, data_dir)
-    fact = warehouse_tables(_gold(spark, data_dir))["fact_orders"]
-    out = lake_path(spark, "write_clustered_fact", table_path(data_dir, "bronze_orders"))
+    fact = warehouse_tables(_written_gold(spark, data_dir, "write_clustered_fact"))["fact_orders"]
+    out = lake_path(spark, "write_clustered_fact", table_path(data_dir, "bronze_orders")) + "/fact_by_month"
     layout = clustered_fact(fact)
     write_clustered(layout, out, "month", ["seller_id", "event_ts"])
     return spark.read.schema(layout.schema).parquet(out).select(*layout.columns)

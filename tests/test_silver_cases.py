@@ -133,3 +133,31 @@ def test_replay_and_reorder_change_nothing(spark, sf_small):
     once = silver.build_silver(b).collect()
     twice = silver.build_silver(b.unionByName(b).orderBy(F.rand(7))).collect()
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, twice), key=str)
+
+
+def test_approximate_counts_within_five_percent(spark, sf_mid):
+    from orderlake.plans.lakehouse import silver_frame
+
+    s = silver_frame(spark, sf_mid)
+    approx = reports.approx_silver_summary(s).first()
+    exact = s.agg(*[F.count_distinct(c).alias(c) for c in ["order_id", "seller_id", "buyer_id"]]).first()
+    for a, e in zip(approx, exact):
+        assert abs(a - e) <= 0.05 * e
+    per_seller = reports.approx_distinct_buyers_by_seller(gold.fact_orders(s)).join(
+        gold.fact_orders(s).groupBy("seller_id").agg(F.count_distinct("buyer_id").alias("exact")), "seller_id"
+    )
+    assert per_seller.where(F.abs(F.col("buyers") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_quantiles_are_values_near_their_rank(spark, sf_mid):
+    from orderlake.plans.lakehouse import fact_frame
+
+    fact = fact_frame(spark, sf_mid)
+    got = {r.category: r for r in reports.approx_order_value_quantiles(fact).collect()}
+    pdf = fact.select("category", "total_amount").toPandas()
+    for cat, grp in pdf.groupby("category"):
+        values = sorted(grp.total_amount.dropna())
+        n = len(values)
+        for q, v in [(0.5, got[cat].p50), (0.9, got[cat].p90), (0.99, got[cat].p99)]:
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
