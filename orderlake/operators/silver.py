@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparse import parse_instant
-from orderlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from orderlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
 EVENT_INSTANT = "_event_instant"
 INGEST_INSTANT = "_ingest_instant"
@@ -103,37 +103,52 @@ def quality_reasons() -> Column:
     return F.flatten(F.array(*parts))
 
 
+def flag_quality(df: DataFrame) -> DataFrame:
+    """Add ``dq_flag`` (BAD/GOOD) and ``dq_reasons`` from raw values; run before filling defaults."""
+    return df.withColumn("dq_flag", F.when(is_bad(), F.lit("BAD")).otherwise(F.lit("GOOD"))).withColumn(
+        "dq_reasons", quality_reasons()
+    )
+
+
+def flag_cancelled(df: DataFrame) -> DataFrame:
+    """Add ``is_cancelled``: true only for status exactly ``CANCELLED``, never null."""
+    return df.withColumn("is_cancelled", F.col("status").eqNullSafe(F.lit("CANCELLED")))
+
+
+def fill_defaults(df: DataFrame) -> DataFrame:
+    """Replace missing values with Silver's defaults; ids stay as they are and NaN stays NaN."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in SILVER_DEFAULTS.items()})
+
+
+def cast_timestamps(df: DataFrame) -> DataFrame:
+    """Replace the event and arrival time strings by their parsed UTC instants."""
+    return df.withColumn("event_ts", F.col(EVENT_INSTANT)).withColumn("ingested_at", F.col(INGEST_INSTANT))
+
+
+def derive_date_hour(df: DataFrame) -> DataFrame:
+    """Add ``order_date`` and ``order_hour`` (0-23) of the event instant."""
+    return df.withColumn("order_date", F.to_date(F.col("event_ts"))).withColumn(
+        "order_hour", F.hour(F.col("event_ts")).cast("int")
+    )
+
+
 def clean_orders(latest: DataFrame) -> DataFrame:
     """Silver rows (plus ``dq_reasons``) from latest raw versions with instants.
 
-    Flags are computed from raw values before defaults are filled.  NaN
-    prices stay NaN and text is kept exactly.
+    The steps are separate operators chained with ``transform``; Catalyst
+    collapses them into a single projection.  Flags see raw values, so
+    quality is judged before defaults are filled.
     """
-    filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in SILVER_DEFAULTS.items()}
-    event_ts = F.col(EVENT_INSTANT)
-    cols = {
-        "order_id": F.col("order_id"),
-        "buyer_id": F.col("buyer_id"),
-        "seller_id": F.col("seller_id"),
-        "seller_name": filled["seller_name"],
-        "seller_city": filled["seller_city"],
-        "product_id": F.col("product_id"),
-        "product_name": filled["product_name"],
-        "category": filled["category"],
-        "quantity": filled["quantity"].cast("int"),
-        "unit_price": filled["unit_price"].cast("double"),
-        "total_amount": filled["total_amount"].cast("double"),
-        "status": filled["status"],
-        "buyer_city": filled["buyer_city"],
-        "event_ts": event_ts,
-        "ingested_at": F.col(INGEST_INSTANT),
-        "order_date": F.to_date(event_ts),
-        "order_hour": F.hour(event_ts).cast("int"),
-        "is_cancelled": F.col("status").eqNullSafe(F.lit("CANCELLED")),
-        "dq_flag": F.when(is_bad(), F.lit("BAD")).otherwise(F.lit("GOOD")),
-        "dq_reasons": quality_reasons(),
-    }
-    return latest.select(*[c.alias(n) for n, c in cols.items()])
+    out = (
+        latest.transform(flag_quality)
+        .transform(flag_cancelled)
+        .transform(fill_defaults)
+        .transform(cast_timestamps)
+        .transform(derive_date_hour)
+    )
+    return out.select(
+        *[F.col(c).cast(SILVER_SCHEMA[c].dataType).alias(c) for c in SILVER_COLUMNS], "dq_reasons"
+    )
 
 
 def silver_with_reasons(bronze: DataFrame) -> DataFrame:

@@ -120,9 +120,20 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A handful of raw Bronze rows."""
     return reports.preview(bronze(spark, data_dir))
 
 
+def preview_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A handful of clean Silver rows."""
+    return reports.preview(silver_frame(spark, data_dir))
+
+
+def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A handful of rows of the Gold order fact."""
+    return reports.preview(fact_frame(spark, data_dir))
+
+
 def bad_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine BAD orders with their reasons; writes them to their own table."""
     rows = silver.bad_order_rows(silver.silver_with_reasons(bronze(spark, data_dir)))

@@ -161,3 +161,20 @@ def test_quantiles_are_values_near_their_rank(spark, sf_mid):
         for q, v in [(0.5, got[cat].p50), (0.9, got[cat].p90), (0.99, got[cat].p99)]:
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_previews_are_sub_multisets(spark, odd_dir):
+    from collections import Counter
+
+    from orderlake.plans import lakehouse
+    from orderlake.plans import reports as report_jobs
+
+    for job, full in [
+        (report_jobs.preview_bronze, lakehouse.bronze(spark, odd_dir)),
+        (report_jobs.preview_silver, lakehouse.silver_frame(spark, odd_dir)),
+        (report_jobs.preview_fact, lakehouse.fact_frame(spark, odd_dir)),
+    ]:
+        rows = job(spark, odd_dir).collect()
+        assert len(rows) == min(10, full.count())
+        everything = Counter(map(lambda r: repr(tuple(r)), full.collect()))
+        assert not Counter(map(lambda r: repr(tuple(r)), rows)) - everything
