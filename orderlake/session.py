@@ -53,3 +53,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return found
+
+
+# Session settings the jobs are designed for on a large cluster.  They are
+# applied by whoever builds the session (e.g. spark-submit --conf), never
+# by the jobs themselves.
+CLUSTER_SETTINGS = {
+    # re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones, and broadcast a join side only after measuring it
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # enough initial shuffle partitions for ~100 TB; AQE coalesces them down
+    "spark.sql.shuffle.partitions": "20000",
+    # scan splits that fit comfortably in executor memory
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # every stored time is UTC
+    "spark.sql.session.timeZone": "UTC",
+}

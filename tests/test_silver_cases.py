@@ -178,3 +178,18 @@ def test_previews_are_sub_multisets(spark, odd_dir):
         assert len(rows) == min(10, full.count())
         everything = Counter(map(lambda r: repr(tuple(r)), full.collect()))
         assert not Counter(map(lambda r: repr(tuple(r)), rows)) - everything
+
+
+def test_full_tie_goes_to_greatest_remaining_values(spark):
+    # same order, same instants: the row greatest column by column (table order) wins; null ranks lowest
+    a = row(order_id="g1", quantity=None, total_amount=40.0)
+    b = row(order_id="g1", quantity=4, total_amount=40.0)
+    c = row(order_id="g2", seller_name="Shop One", total_amount=0.0)
+    d = row(order_id="g2", seller_name="shop one", total_amount=12.0)
+    e = row(order_id="g3", event_ts="2026-04-13T15:30:00+05:30")
+    f = row(order_id="g3", event_ts="2026-04-13T10:00:00")
+    for rows in ([a, b, c, d, e, f], [f, e, d, c, b, a]):
+        got = {r.order_id: r for r in silver.dedup_latest_orders(spark.createDataFrame(rows, BRONZE_SCHEMA)).collect()}
+        assert got["g1"].quantity == 4
+        assert got["g2"].seller_name == "shop one" and got["g2"].total_amount == 12.0
+        assert got["g3"].event_ts == "2026-04-13T15:30:00+05:30"
