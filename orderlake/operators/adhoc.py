@@ -9,6 +9,7 @@ name files.  The dialect is Spark SQL.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,25 +92,33 @@ def _not_storable(dtype) -> bool:
 ANSWER_SCHEMA = "query_id bigint, question string, statement string, ok boolean, n_rows bigint, error string"
 
 
-def answer_questions(spark: SparkSession, questions: DataFrame, results_dir: str | None = None) -> DataFrame:
+def answer_one(spark: SparkSession, query_id: int, question: str, sql_text: str, results_dir: str | None) -> tuple:
+    """Run one saved question; return its answer row."""
+    answer = query_gold(spark, sql_text)
+    n_rows = None
+    error = answer.error
+    if answer.result is not None:
+        keep_at = f"{results_dir}/query_id={query_id}" if results_dir else None
+        try:
+            n_rows = run_and_count(answer.result, keep_at)
+        except Exception as exc:  # runtime errors (bad casts, ...) also fail the question
+            error = _first_line(exc)
+    return (query_id, question, answer.statement, error is None, n_rows if error is None else None, error)
+
+
+def answer_questions(
+    spark: SparkSession, questions: DataFrame, results_dir: str | None = None, parallel_jobs: int = 4
+) -> DataFrame:
     """Run every saved question and report whether it ran and how many rows it gave.
 
     The statements are a small catalogue of analyst questions, so they are
-    read to the driver; each statement then runs as its own Spark job.  With
+    read to the driver; each statement then runs as its own Spark job, up
+    to ``parallel_jobs`` at a time (the questions are independent).  With
     ``results_dir`` each result is kept as ``<results_dir>/query_id=<id>``.
     """
-    rows = []
-    for q in questions.select("query_id", "question", "sql_text").orderBy("query_id").collect():
-        answer = query_gold(spark, q.sql_text)
-        n_rows = None
-        error = answer.error
-        if answer.result is not None:
-            keep_at = f"{results_dir}/query_id={q.query_id}" if results_dir else None
-            try:
-                n_rows = run_and_count(answer.result, keep_at)
-            except Exception as exc:  # runtime errors (bad casts, ...) also fail the question
-                error = _first_line(exc)
-        rows.append((q.query_id, q.question, answer.statement, error is None, n_rows if error is None else None, error))
+    todo = questions.select("query_id", "question", "sql_text").orderBy("query_id").collect()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        rows = list(pool.map(lambda q: answer_one(spark, q.query_id, q.question, q.sql_text, results_dir), todo))
     return spark.createDataFrame(rows, ANSWER_SCHEMA)
 
 
