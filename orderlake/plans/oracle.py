@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the lakehouse queries return.
+"""SQL (DuckDB dialect) stating what the lakehouse queries return.
 
 Each constant is a single SELECT over the input tables registered as views
 under their own names (``bronze_orders``, ``order_messages``,

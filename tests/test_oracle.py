@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL run in DuckDB over the same tables."""
+"""Spark jobs against SQL stating their expected results, run in DuckDB over the same tables."""
 
 import os
 
@@ -60,7 +60,7 @@ def folders():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folders, name):
+def test_matches_expected_sql(spark, folders, name):
     job, sql = CASES[name]
     for folder in folders:
         got = normalise(job(spark, folder).collect())
