@@ -12,6 +12,8 @@ and no other error.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,38 +120,47 @@ def type_ok(name: str) -> Column:
     return is_string(name)
 
 
-def _err(path: str, rule: str) -> Column:
-    return F.struct(F.lit(path).alias("path"), F.lit(rule).alias("rule"))
+@dataclass(frozen=True)
+class Rule:
+    """One possible error: it applies to a message when ``cond`` holds."""
+
+    cond: Column
+    path: str
+    rule: str
 
+    def as_errors(self) -> Column:
+        """``[(path, rule)]`` when the rule applies, else ``[]``."""
+        err = F.struct(F.lit(self.path).alias("path"), F.lit(self.rule).alias("rule"))
+        return F.when(self.cond, F.array(err).cast(ERROR_TYPE)).otherwise(empty_errors())
 
-def _rule(cond: Column, path: str, rule: str) -> Column:
-    """``[(path, rule)]`` when ``cond`` holds, else ``[]``."""
-    return F.when(cond, F.array(_err(path, rule)).cast(ERROR_TYPE)).otherwise(empty_errors())
 
+def _rule(cond: Column, path: str, rule: str) -> Rule:
+    return Rule(F.coalesce(cond, F.lit(False)), path, rule)
 
-def _on_object(cond: Column, path: str, rule: str) -> Column:
+
+def _on_object(cond: Column, path: str, rule: str) -> Rule:
     return _rule(F.col(IS_OBJECT) & cond, path, rule)
 
 
 # ------------------------------------------------------------------ one rule each
 
-def required_errors() -> list[Column]:
+def required_errors() -> list[Rule]:
     return [_on_object(~present(k), "$", "required") for k in REQUIRED]
 
 
-def type_errors() -> list[Column]:
+def type_errors() -> list[Rule]:
     root = _rule(F.col(VARIANT).isNotNull() & ~F.col(IS_OBJECT), "$", "type")
     return [root] + [_on_object(present(k) & ~type_ok(k), f"$.{k}", "type") for k in DECLARED]
 
 
-def min_length_errors() -> list[Column]:
+def min_length_errors() -> list[Rule]:
     return [
         _on_object(is_string(k) & (F.length(F.variant_get(F.col(VARIANT), f"$.{k}", "string")) < 1), f"$.{k}", "minLength")
         for k in MIN_LENGTH_FIELDS
     ]
 
 
-def enum_errors() -> list[Column]:
+def enum_errors() -> list[Rule]:
     out = []
     for k, allowed in ENUMS.items():
         value = F.when(is_string(k), F.try_variant_get(F.col(VARIANT), f"$.{k}", "string"))
@@ -157,7 +168,7 @@ def enum_errors() -> list[Column]:
     return out
 
 
-def minimum_errors() -> list[Column]:
+def minimum_errors() -> list[Rule]:
     out = []
     for k, low in MINIMUMS.items():
         as_dec = F.try_variant_get(F.col(VARIANT), f"$.{k}", "decimal(38,10)")
@@ -173,11 +184,11 @@ def extra_keys() -> Column:
     return F.array_sort(F.array_distinct(F.array_except(keys, F.array(*[F.lit(k) for k in DECLARED]))))
 
 
-def additional_properties_errors() -> list[Column]:
+def additional_properties_errors() -> list[Rule]:
     return [_on_object(F.size(extra_keys()) > 0, "$", "additionalProperties")]
 
 
-def datetime_format_errors() -> list[Column]:
+def datetime_format_errors() -> list[Rule]:
     out = []
     for k in DATETIME_FIELDS:
         text = F.variant_get(F.col(VARIANT), f"$.{k}", "string")
@@ -192,7 +203,7 @@ def _valid_calendar_time(text: Column) -> Column:
     return parse_instant(normal).isNotNull() & normal.rlike(ISO_INSTANT_PATTERN)
 
 
-def malformed_errors() -> list[Column]:
+def malformed_errors() -> list[Rule]:
     return [_rule(F.col(VARIANT).isNull(), "$", "malformed")]
 
 
@@ -210,25 +221,38 @@ def empty_errors() -> Column:
     return F.array().cast(ERROR_TYPE)
 
 
-def collect_errors(rules: list[Column]) -> Column:
+def collect_errors(rules: list[Rule]) -> Column:
     """Array of the (path, rule) errors that apply.
 
-    Each rule is a zero- or one-element array; flattening them stays in
+    Each rule gives a zero- or one-element array; flattening them stays in
     generated code (unlike a lambda-based filter).
     """
     if not rules:
         return empty_errors()
-    return F.flatten(F.array(*rules))
+    return F.flatten(F.array(*[r.as_errors() for r in rules]))
 
 
-def all_errors(check_format: bool = False) -> Column:
-    """Every contract error of a parsed message, as an array of (path, rule)."""
+def contract_rules(check_format: bool = False) -> list[Rule]:
+    """Every rule of the event contract, malformed values first."""
     rules = malformed_errors()
     for make in RULES.values():
         rules += make()
     if check_format:
         rules += datetime_format_errors()
-    return collect_errors(rules)
+    return rules
+
+
+def all_errors(check_format: bool = False) -> Column:
+    """Every contract error of a parsed message, as an array of (path, rule)."""
+    return collect_errors(contract_rules(check_format))
+
+
+def is_valid(check_format: bool = False) -> Column:
+    """True when no contract rule applies; cheaper than building the errors."""
+    any_error = F.lit(False)
+    for r in contract_rules(check_format):
+        any_error = any_error | r.cond
+    return ~any_error
 
 
 def validate_messages(messages: DataFrame, check_format: bool = False) -> DataFrame:
@@ -284,17 +308,26 @@ def check_no_extra_fields(messages: DataFrame) -> DataFrame:
 
 
 def split_valid(messages: DataFrame, check_format: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(valid messages, rejected records with their raw text and errors)."""
-    parsed = parse_messages(messages).withColumn("errors", all_errors(check_format))
-    valid = parsed.where(F.size("errors") == 0).drop(*helper_columns(), "errors")
-    rejected = parsed.where(F.size("errors") > 0).select(
-        "partition", "offset", F.col(TEXT).alias("event"), "errors"
+    """(valid messages, rejected records with their raw text and errors).
+
+    Validity is a plain boolean; the errors array is built only for the
+    rejected records.
+    """
+    parsed = parse_messages(messages).withColumn("_valid", is_valid(check_format))
+    valid = parsed.where(F.col("_valid")).drop(*helper_columns(), "_valid")
+    rejected = parsed.where(~F.col("_valid")).select(
+        "partition", "offset", F.col(TEXT).alias("event"), all_errors(check_format).alias("errors")
     )
     return valid, rejected
 
 
+def validity(messages: DataFrame, check_format: bool = False) -> DataFrame:
+    """Per message: partition, offset and whether the contract finds no error."""
+    return parse_messages(messages).select("partition", "offset", is_valid(check_format).alias("valid"))
+
+
 def validation_summary(validated: DataFrame) -> DataFrame:
-    """Total, valid and invalid counts over validated messages."""
+    """Total, valid and invalid counts over messages with a ``valid`` flag."""
     return validated.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("valid")).alias("valid"),

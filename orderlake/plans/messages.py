@@ -50,7 +50,7 @@ def check_datetime_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contract.validation_summary(contract.validate_messages(messages(spark, data_dir)))
+    return contract.validation_summary(contract.validity(messages(spark, data_dir)))
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,15 @@ def test_summary_and_labels(spark):
         spark.createDataFrame([(bytearray(variant(zeta=1, alpha=2).encode()), 0, 0)], "value binary, partition int, offset long")
     ).first()
     assert extra.extra_keys == ["alpha", "zeta"]
+
+
+def test_validity_flag_agrees_with_errors(spark, odd_dir):
+    from orderlake.plans.messages import messages
+
+    m = messages(spark, odd_dir)
+    full = contract.validate_messages(m).select("partition", "offset", "valid")
+    quick = contract.validity(m)
+    assert full.exceptAll(quick).count() == 0 and quick.exceptAll(full).count() == 0
+    _, rejected = contract.split_valid(m)
+    assert rejected.count() == full.where("NOT valid").count()
+    assert rejected.where("size(errors) = 0").count() == 0
