@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import exact_sum, finish_money, money_parts, resum_parts
 from orderlake.functions.timeparse import micros_between, parse_date_key, parse_instant
 from orderlake.operators.silver import EVENT_INSTANT, drop_null_keys, version_order, with_instants
-from orderlake.schemas import BRONZE_COLUMNS
+from orderlake.schemas import BRONZE_COLUMNS, CATEGORIES, STATUSES
 
 
 # ---------------------------------------------------------------- fact reports
@@ -324,3 +324,55 @@ def order_lifecycle(bronze: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """A handful of rows of any table, for inspection."""
     return df.limit(n)
+
+
+# ---------------------------------------------------------------- data-quality reports
+
+def seller_name_variants(silver: DataFrame) -> DataFrame:
+    """Sellers whose name text varies across Silver rows, with each variant's rows.
+
+    One row per (seller_id, seller_name) for sellers with two or more
+    distinct names; ``variants`` is the seller's number of distinct names.
+    Both aggregations run on (seller, name) pairs, so a hot seller is
+    combined map-side before any shuffle.
+    """
+    per_name = silver.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "seller_name").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    per_seller = per_name.groupBy("seller_id").agg(F.count(F.lit(1)).alias("variants"))
+    return (
+        per_name.join(per_seller.where(F.col("variants") > 1), "seller_id")
+        .select("seller_id", "seller_name", "rows", "variants")
+        .orderBy("seller_id", F.desc("rows"), "seller_name")
+    )
+
+
+def _canonical(value: F.Column, allowed: list[str]) -> F.Column:
+    """The allowed value that ``value`` equals after trimming and ignoring case, else null."""
+    key = F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
+    out = F.lit(None).cast("string")
+    for a in reversed(allowed):
+        out = F.when(key == F.lit(a.lower()), F.lit(a)).otherwise(out)
+    return out
+
+
+def text_variants(bronze: DataFrame) -> DataFrame:
+    """Category and status texts that differ from an allowed value only in case or spacing.
+
+    One row per (field, raw text): the allowed value it stands for and the
+    Bronze rows carrying it.  Exact allowed values and unrelated texts are
+    not listed.
+    """
+    parts = []
+    for name, allowed in [("category", CATEGORIES), ("status", STATUSES)]:
+        canonical = _canonical(F.col(name), allowed)
+        parts.append(
+            bronze.select(F.lit(name).alias("field"), F.col(name).alias("text"), canonical.alias("canonical"))
+            .where(F.col("canonical").isNotNull() & (F.col("text") != F.col("canonical")))
+        )
+    return (
+        parts[0].unionByName(parts[1])
+        .groupBy("field", "text", "canonical")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy("field", "canonical", "text")
+    )

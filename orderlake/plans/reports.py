@@ -140,3 +140,13 @@ def bad_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lake_path(spark, "bad_order_rows", table_path(data_dir, "bronze_orders"))
     write_snapshot(rows, out)
     return spark.read.schema(rows.schema).parquet(out)
+
+
+def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers listed under more than one name in Silver, with each name's rows."""
+    return reports.seller_name_variants(silver_frame(spark, data_dir))
+
+
+def category_status_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category and status texts in Bronze that differ from an allowed value only in case or spacing."""
+    return reports.text_variants(bronze(spark, data_dir))

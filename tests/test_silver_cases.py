@@ -193,3 +193,28 @@ def test_full_tie_goes_to_greatest_remaining_values(spark):
         assert got["g1"].quantity == 4
         assert got["g2"].seller_name == "shop one" and got["g2"].total_amount == 12.0
         assert got["g3"].event_ts == "2026-04-13T15:30:00+05:30"
+
+
+def test_variant_reports_match_brute_force(spark, odd_dir):
+    from orderlake.plans import lakehouse
+    from orderlake.schemas import CATEGORIES, STATUSES
+
+    s = lakehouse.silver_frame(spark, odd_dir)
+    got = {(r.seller_id, r.seller_name): (r.rows, r.variants) for r in reports.seller_name_variants(s).collect()}
+    pdf = s.select("seller_id", "seller_name").toPandas().dropna(subset=["seller_id"])
+    counts = pdf.groupby(["seller_id", "seller_name"]).size()
+    variants = counts.groupby(level=0).size()
+    want = {k: (int(n), int(variants[k[0]])) for k, n in counts.items() if variants[k[0]] > 1}
+    assert got == want
+
+    b = lakehouse.bronze(spark, odd_dir)
+    got = {(r.field, r.text): (r.canonical, r.rows) for r in reports.text_variants(b).collect()}
+    raw = b.select("category", "status").toPandas()
+    want = {}
+    for field, allowed in [("category", CATEGORIES), ("status", STATUSES)]:
+        lookup = {a.lower(): a for a in allowed}
+        for text, n in raw[field].dropna().value_counts().items():
+            canon = lookup.get(text.strip(" \t\n\x0b\x0c\r").lower())
+            if canon is not None and canon != text:
+                want[(field, text)] = (canon, int(n))
+    assert got == want
