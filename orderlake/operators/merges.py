@@ -14,7 +14,7 @@ result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import as_money
@@ -51,3 +51,37 @@ def merge_additive(loads: DataFrame, keys: list[str], counts: list[str], amounts
         *[F.col(c).cast("bigint").alias(c) for c in counts],
         *[F.round(F.col(a), 2).cast("double").alias(a) for a in amounts],
     )
+
+
+# ------------------------------------------------------------------ load audits
+
+def load_change_history(loads: DataFrame, key: str, tracked: list[str], load: str = "load_no") -> DataFrame:
+    """Per key: load batches it appears in, and how often each tracked attribute changed.
+
+    A change is a difference from the same key's previous load (by load
+    number).  The window is per key over that key's loads only, so its size
+    is the number of load batches, not the number of rows.
+    """
+    w = Window.partitionBy(key).orderBy(load)
+    changed = [
+        (~F.lag(F.col(c)).over(w).eqNullSafe(F.col(c)) & F.lag(F.lit(1)).over(w).isNotNull()).alias(f"_{c}")
+        for c in tracked
+    ]
+    flags = loads.select(key, load, *changed)
+    return flags.groupBy(key).agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.min(load).alias("first_load"),
+        F.max(load).alias("last_load"),
+        *[F.count_if(F.col(f"_{c}")).alias(f"{c}_changes") for c in tracked],
+    )
+
+
+def load_corrections(loads: DataFrame, load: str = "load_no") -> DataFrame:
+    """Per load batch: its rows, its correction rows (negative deltas) and the net GMV it moves."""
+    negative = (F.col("total_orders") < 0) | (F.col("total_gmv") < 0) | (F.col("cancelled_orders") < 0)
+    return loads.groupBy(load).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(negative).alias("correction_rows"),
+        F.sum("total_orders").alias("net_orders"),
+        F.round(F.sum(as_money(F.col("total_gmv"))), 2).cast("double").alias("net_gmv"),
+    ).orderBy(load)

@@ -88,3 +88,14 @@ def write_clustered_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = clustered_rollup(rollup)
     write_clustered(layout, out, "month", ["date", "seller_id"])
     return spark.read.schema(layout.schema).parquet(out).select(*layout.columns)
+
+
+def seller_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: load batches it appears in and how often its name, city or category changed."""
+    loads = _loads(spark, data_dir, "seller_loads")
+    return merges.load_change_history(loads, "seller_id", ["seller_name", "city", "category"]).orderBy("seller_id")
+
+
+def rollup_load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rollup load batch: rows, correction rows and the net orders and GMV it moves."""
+    return merges.load_corrections(_loads(spark, data_dir, "rollup_loads"))

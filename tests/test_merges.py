@@ -48,3 +48,33 @@ def test_merge_additive_halves_equal_whole_and_zero_groups_vanish(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
     coarse = merges.merge_additive(df, ["date", "seller_id"], counts, amounts).collect()
     assert {(r.seller_id, r.total_orders, r.total_gmv) for r in coarse} == {("s1", 4, 11.0)}
+
+
+def test_load_history_counts_changes_between_consecutive_loads(spark):
+    loads = spark.createDataFrame(
+        [(1, "s1", "A", "Pune"), (2, "s1", "A", "Agra"), (4, "s1", "B", "Agra"), (3, "s2", "C", "Goa")],
+        "load_no long, seller_id string, seller_name string, city string",
+    )
+    got = {r.seller_id: (r.loads, r.seller_name_changes, r.city_changes)
+           for r in merges.load_change_history(loads, "seller_id", ["seller_name", "city"]).collect()}
+    assert got == {"s1": (3, 1, 1), "s2": (1, 0, 0)}
+
+
+def test_load_corrections(spark):
+    schema = "load_no long, total_orders long, total_gmv double, cancelled_orders long"
+    loads = spark.createDataFrame([(1, 2, 10.1, 0), (2, -2, -10.1, 0), (2, 1, 0.2, 0)], schema)
+    got = {r.load_no: (r.rows, r.correction_rows, r.net_orders, r.net_gmv) for r in merges.load_corrections(loads).collect()}
+    assert got == {1: (1, 0, 2, 10.1), 2: (2, 1, -1, -9.9)}
+
+
+def test_seller_history_against_brute_force(spark, sf_mid):
+    from orderlake.plans.warehouse import seller_load_history
+
+    got = {r.seller_id: (r.loads, r.seller_name_changes, r.city_changes, r.category_changes)
+           for r in seller_load_history(spark, sf_mid).collect()}
+    pdf = spark.read.parquet(f"{sf_mid}/seller_loads.parquet").toPandas().sort_values(["seller_id", "load_no"])
+    want = {}
+    for sid, grp in pdf.groupby("seller_id"):
+        changes = [int((grp[c] != grp[c].shift()).iloc[1:].sum()) for c in ["seller_name", "city", "category"]]
+        want[sid] = (len(grp), *changes)
+    assert got == want
