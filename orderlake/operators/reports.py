@@ -182,28 +182,54 @@ def monthly_seller_gmv(rollup: DataFrame) -> DataFrame:
     )
 
 
+def tagged_union(parts: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
+    """Rows of several tables in one frame, each tagged with its table's name.
+
+    ``columns`` maps an output column to its type; a table lacking a column
+    gets nulls.  One aggregate over the result replaces joining several
+    one-row aggregates.
+    """
+    out = None
+    for tag, df in parts.items():
+        cols = [
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()
+        ]
+        part = df.select(F.lit(tag).alias("_table"), *cols)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def gold_summary(rollup: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Total GMV re-summed from the rollup, and the sizes of both dimensions."""
-    gmv = rollup.agg(exact_sum(F.col("total_gmv")).alias("total_gmv"))
-    n_sellers = sellers.agg(F.count(F.lit(1)).alias("sellers"))
-    n_products = products.agg(F.count(F.lit(1)).alias("products"))
-    # each side is one row
-    return gmv.crossJoin(n_sellers).crossJoin(n_products)
+    rows = tagged_union(
+        {"rollup": rollup, "sellers": sellers, "products": products}, {"total_gmv": "double"}
+    )
+    is_rollup = F.col("_table") == "rollup"
+    return rows.agg(
+        exact_sum(F.when(is_rollup, F.col("total_gmv"))).alias("total_gmv"),
+        F.count_if(F.col("_table") == "sellers").alias("sellers"),
+        F.count_if(F.col("_table") == "products").alias("products"),
+    )
 
 
 def reconcile_gold(fact: DataFrame, rollup: DataFrame) -> DataFrame:
     """Check that the fact and the rollup agree on order counts and GMV."""
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"), exact_sum(F.col("total_amount")).alias("fact_gmv"))
-    r = rollup.agg(
-        F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("rollup_orders"),
-        exact_sum(F.col("total_gmv")).alias("rollup_gmv"),
-        F.count(F.lit(1)).alias("_rollup_rows"),
+    rows = tagged_union(
+        {"fact": fact, "rollup": rollup},
+        {"total_amount": "double", "total_orders": "bigint", "total_gmv": "double"},
+    )
+    in_fact = F.col("_table") == "fact"
+    in_rollup = F.col("_table") == "rollup"
+    sums = rows.agg(
+        F.count_if(in_fact).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(in_rollup, F.col("total_orders"))), F.lit(0)).cast("bigint").alias("rollup_orders"),
+        exact_sum(F.when(in_fact, F.col("total_amount"))).alias("fact_gmv"),
+        exact_sum(F.when(in_rollup, F.col("total_gmv"))).alias("rollup_gmv"),
+        F.count_if(in_rollup).alias("_rollup_rows"),
     )
     gap = F.abs(F.coalesce(F.col("fact_gmv"), F.lit(0.0)) - F.coalesce(F.col("rollup_gmv"), F.lit(0.0)))
     consistent = (F.col("fact_rows") == F.col("rollup_orders")) & (gap <= F.lit(0.005) * F.col("_rollup_rows"))
-    return f.crossJoin(r).select(
-        "fact_rows", "rollup_orders", "fact_gmv", "rollup_gmv", consistent.alias("consistent")
-    )
+    return sums.select("fact_rows", "rollup_orders", "fact_gmv", "rollup_gmv", consistent.alias("consistent"))
 
 
 # ---------------------------------------------------------------- silver reports

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import adhoc, gold
+from orderlake.operators import adhoc, gold, reports
 from orderlake.plans.lakehouse import bronze, build_lakehouse_tables, silver_frame
 from orderlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMAS, SILVER_SCHEMA
 from orderlake.session import lake_path
@@ -52,15 +52,18 @@ def answer_saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts_at(spark: SparkSession, bronze_path: str, silver_path: str, gold_root: str) -> DataFrame:
     """Rows held in each layer; a table that was never written counts 0."""
-    b = scan_table(spark, bronze_path, BRONZE_SCHEMA).agg(F.count(F.lit(1)).alias("n"))
-    s = scan_table(spark, silver_path, SILVER_SCHEMA).agg(F.count(F.lit(1)).alias("n"))
-    g = None
+    tables = {
+        "bronze": scan_table(spark, bronze_path, BRONZE_SCHEMA),
+        "silver": scan_table(spark, silver_path, SILVER_SCHEMA),
+    }
     for name, schema in GOLD_SCHEMAS.items():
-        c = scan_table(spark, f"{gold_root}/{name}", schema).agg(F.count(F.lit(1)).alias("n"))
-        g = c if g is None else g.unionByName(c)
-    g = g.agg(F.sum("n").alias("n"))
-    counts = b.select(F.col("n").alias("bronze")).crossJoin(s.select(F.col("n").alias("silver"))).crossJoin(
-        g.select(F.col("n").cast("bigint").alias("gold"))
+        tables[name] = scan_table(spark, f"{gold_root}/{name}", schema)
+    rows = reports.tagged_union(tables, {})
+    in_gold = F.col("_table").isin(list(GOLD_SCHEMAS))
+    counts = rows.agg(
+        F.count_if(F.col("_table") == "bronze").alias("bronze"),
+        F.count_if(F.col("_table") == "silver").alias("silver"),
+        F.count_if(in_gold).alias("gold"),
     )
     removed = F.greatest(F.col("bronze") - F.col("silver"), F.lit(0))
     return counts.select(

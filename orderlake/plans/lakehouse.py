@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import exact_sum
 from orderlake.operators import gold, reports, silver
 from orderlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMA
 from orderlake.session import ensure_utc, lake_path
@@ -59,14 +60,16 @@ def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str,
     written = spark.read.schema(SILVER_SCHEMA).parquet(flat)
     if partitioned:
         write_partitioned(written, f"{out_dir}/partitioned", ["order_date", "category"], ["order_id"])
-    stats = reports.dedup_stats(bronze_df).crossJoin(
-        written.agg(F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("dq_flag") == "BAD").alias("bad_rows"))
+    stats = reports.dedup_stats(bronze_df).first().asDict()
+    layer = written.agg(
+        F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("dq_flag") == "BAD").alias("bad_rows")
     ).first()
+    stats.update(layer.asDict())
     log.info(
         "silver: bronze=%s deduplicated=%s silver=%s bad=%s",
-        stats.bronze_rows, stats.deduped_rows, stats.silver_rows, stats.bad_rows,
+        stats["bronze_rows"], stats["deduped_rows"], stats["silver_rows"], stats["bad_rows"],
     )
-    return {"flat": flat, **stats.asDict()}
+    return {"flat": flat, **stats}
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,15 +102,17 @@ def read_gold(spark: SparkSession, paths: dict) -> dict:
 
 
 def gold_counts(tables: dict) -> DataFrame:
-    """One row: each Gold table's size and the total GMV of the rollup."""
-    counts = [tables[n].agg(F.count(F.lit(1)).alias(a)) for n, a in [
-        ("fact_orders", "fact_rows"), ("dim_seller", "seller_rows"),
-        ("dim_product", "product_rows"), ("agg_seller_daily", "rollup_rows")]]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.crossJoin(c)
-    gmv = reports.gold_summary(tables["agg_seller_daily"], tables["dim_seller"], tables["dim_product"])
-    return out.crossJoin(gmv.select("total_gmv"))
+    """One row: each Gold table's size and the total GMV of the rollup (one aggregate)."""
+    rows = reports.tagged_union(tables, {"total_gmv": "double"})
+    sizes = [
+        F.count_if(F.col("_table") == name).alias(alias)
+        for name, alias in [
+            ("fact_orders", "fact_rows"), ("dim_seller", "seller_rows"),
+            ("dim_product", "product_rows"), ("agg_seller_daily", "rollup_rows"),
+        ]
+    ]
+    gmv = exact_sum(F.when(F.col("_table") == "agg_seller_daily", F.col("total_gmv"))).alias("total_gmv")
+    return rows.agg(*sizes, gmv)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
