@@ -5,8 +5,10 @@ laptop and on a cluster whose shared storage the session names:
 
 * ``orderlake.lake.root``: root folder of the lakehouse outputs; defaults to
   ``<spark.sql.warehouse.dir>/orderlake``.
-* ``spark.checkpoint.dir`` (via ``SparkContext.setCheckpointDir``): the
-  shared folder used to cut lineage; never set here if already set.
+
+Jobs cut lineage by writing tables there and reading them back, and keep
+stream checkpoints beside their outputs, so everything a restarted job
+needs lives on the shared storage the session names.
 """
 
 from __future__ import annotations
@@ -45,16 +47,6 @@ def lake_path(spark: SparkSession, job: str, source: str) -> str:
     return f"{lake_root(spark)}/{safe_job}/{digest}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return found
-
-
 # Session settings the jobs are designed for on a large cluster.  They are
 # applied by whoever builds the session (e.g. spark-submit --conf), never
 # by the jobs themselves.
