@@ -13,6 +13,7 @@ from orderlake.sources.tables import read_table, scan_table, table_path, write_s
 
 
 def gold_tables(spark: SparkSession, data_dir: str) -> dict:
+    """The four Gold tables of a data folder as lazy plans."""
     s = silver_frame(spark, data_dir)
     return {
         "fact_orders": gold.fact_orders(s),

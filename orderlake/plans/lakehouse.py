@@ -30,15 +30,18 @@ BUILD_REPORT_SCHEMA = "bronze_rows bigint, deduped_rows bigint, silver_rows bigi
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw Bronze orders of a data folder, read with their explicit schema."""
     ensure_utc(spark)
     return read_table(spark, data_dir, "bronze_orders")
 
 
 def silver_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver order table: one clean row per order id."""
     return silver.build_silver(bronze(spark, data_dir))
 
 
 def fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GOOD Silver orders with the 15 columns analysts query; cancelled orders stay."""
     return gold.fact_orders(silver_frame(spark, data_dir))
 
 
@@ -144,18 +147,22 @@ def build_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold order fact: GOOD Silver orders with the 15 columns analysts query."""
     return fact_frame(spark, data_dir)
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per seller over all Silver rows (BAD ones included)."""
     return gold.dim_seller(silver_frame(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product over all Silver rows, with its mean unit price."""
     return gold.dim_product(silver_frame(spark, data_dir))
 
 
 def agg_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, GMV (cancelled orders included) and cancellations per seller and category."""
     return gold.agg_seller_daily(silver_frame(spark, data_dir))
 
 

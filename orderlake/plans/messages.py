@@ -13,47 +13,58 @@ from orderlake.sources.tables import read_table, table_path, write_snapshot
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of the order stream (Kafka-shaped) of a data folder."""
     ensure_utc(spark)
     return read_table(spark, data_dir, "order_messages")
 
 
 def validate_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message: partition, offset, its errors and whether it is valid."""
     return contract.validate_messages(messages(spark, data_dir))
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events missing required keys: one row per missing key."""
     return contract.check_required(messages(spark, data_dir))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event fields whose JSON type breaks the contract, and values that are not objects."""
     return contract.check_types(messages(spark, data_dir))
 
 
 def check_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty identifiers in events."""
     return contract.check_min_length(messages(spark, data_dir))
 
 
 def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and statuses outside their allowed lists."""
     return contract.check_enum(messages(spark, data_dir))
 
 
 def check_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities below one and negative prices or totals."""
     return contract.check_minimum(messages(spark, data_dir))
 
 
 def check_no_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects carrying undeclared keys: one row each, with the sorted extra keys."""
     return contract.check_no_extra_fields(messages(spark, data_dir))
 
 
 def check_datetime_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in check: event times that are not RFC 3339 date-times."""
     return contract.check_datetime_format(messages(spark, data_dir))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, valid and invalid counts over messages with a ``valid`` flag."""
     return contract.validation_summary(contract.validity(messages(spark, data_dir)))
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per contract error, labelled with the event's order id."""
     return contract.validation_errors(messages(spark, data_dir))
 
 
@@ -71,22 +82,27 @@ def split_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decodable records as partition, offset and the 14 event fields."""
     return decode.decode_events(messages(spark, data_dir))
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that do not decode, with their raw text (null for a null value)."""
     return decode.dead_letters(messages(spark, data_dir))
 
 
 def bronze_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing date of each decodable record; the fallback is the UTC date it was published."""
     return decode.bronze_date_key(messages(spark, data_dir))
 
 
 def message_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How records spread over stream partitions, and the share of each partition's top key."""
     return decode.message_partition_load(messages(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once: same key bytes and value bytes."""
     return decode.duplicate_delivery_report(messages(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ def _loads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def merge_seller_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``keys``: the row with the greatest ``version``, then the greatest ``load``."""
     loads = _loads(spark, data_dir, "seller_loads")
     return merges.merge_by_version(loads, ["seller_id"], "registered_at").select(
         "seller_id", "seller_name", "city", "category", "registered_at"
@@ -27,6 +28,7 @@ def merge_seller_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_product_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``keys``: the row from the latest ``load``."""
     loads = _loads(spark, data_dir, "product_loads")
     return merges.merge_last_load(loads, ["product_id"]).select(
         "product_id", "product_name", "category", "seller_id", "base_price"
@@ -34,6 +36,7 @@ def merge_product_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rollup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum ``counts`` and exact ``amounts`` per ``keys``; drop groups whose sums are all zero."""
     loads = _loads(spark, data_dir, "rollup_loads")
     return merges.merge_additive(
         loads, ["date", "seller_id", "category"], ["total_orders", "cancelled_orders"], ["total_gmv"]
@@ -41,6 +44,7 @@ def merge_rollup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rollup_loads_day_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum ``counts`` and exact ``amounts`` per ``keys``; drop groups whose sums are all zero."""
     loads = _loads(spark, data_dir, "rollup_loads")
     return merges.merge_additive(
         loads, ["date", "seller_id"], ["total_orders", "cancelled_orders"], ["total_gmv"]
