@@ -249,3 +249,92 @@ SELECT CAST(key AS VARCHAR) AS key_text, sha256(value) AS value_sha256, CAST(cou
        min(timestamp) AS first_published, max(timestamp) AS last_published
 FROM order_messages WHERE value IS NOT NULL
 GROUP BY key, value HAVING count(*) >= 2"""
+
+ORDER_LIFECYCLE_SQL = f"""
+WITH {LATEST_VERSIONS_SQL.strip()},
+versions AS (SELECT order_id, status, {_instant('event_ts')} AS ev FROM bronze_orders WHERE order_id IS NOT NULL)
+SELECT v.order_id, CAST(count(*) AS BIGINT) AS bronze_rows, CAST(count(DISTINCT v.status) AS BIGINT) AS distinct_statuses,
+       min(v.ev) AS first_event_ts, max(v.ev) AS last_event_ts,
+       any_value(coalesce(l.status, 'UNKNOWN')) AS final_status
+FROM versions v JOIN latest l ON v.order_id = l.order_id
+GROUP BY v.order_id"""
+
+BAD_ORDER_ROWS_SQL = f"""
+WITH {LATEST_VERSIONS_SQL.strip()}
+SELECT order_id, seller_id, CAST(coalesce(total_amount, 0.0) AS DOUBLE) AS total_amount,
+       list_filter([CASE WHEN event_ts IS NOT NULL AND ev IS NULL THEN 'bad_event_ts' END,
+                    CASE WHEN total_amount <= 0 THEN 'non_positive_total' END,
+                    CASE WHEN seller_id IS NULL THEN 'null_seller_id' END], lambda x: x IS NOT NULL) AS reasons
+FROM latest
+WHERE seller_id IS NULL OR total_amount <= 0 OR (event_ts IS NOT NULL AND ev IS NULL)"""
+
+SELLER_SCORECARD_SQL = SILVER_SQL + f""",
+sellers AS (
+  SELECT seller_id, arg_min({{'n': seller_name}}, (event_ts IS NULL, event_ts, order_id)).n AS seller_name
+  FROM silver GROUP BY seller_id)
+SELECT f.seller_id, any_value(s.seller_name) AS seller_name, CAST(count(*) AS BIGINT) AS orders,
+       {_money('f.total_amount')} AS gmv,
+       CAST(count(*) FILTER (WHERE f.is_cancelled) AS BIGINT) AS cancelled,
+       count(*) FILTER (WHERE f.is_cancelled) / count(*) AS cancel_rate
+FROM fact f LEFT JOIN sellers s ON f.seller_id = s.seller_id
+GROUP BY f.seller_id"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = SILVER_SQL + f""",
+products AS (
+  SELECT product_id, arg_min({{'n': product_name}}, (event_ts IS NULL, event_ts, order_id)).n AS product_name
+  FROM silver GROUP BY product_id),
+per_product AS (SELECT category, product_id, {_money('total_amount')} AS gmv FROM fact GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY gmv DESC, product_id ASC NULLS LAST) AS rank
+  FROM per_product)
+SELECT r.category, CAST(r.rank AS INTEGER) AS rank, r.product_id, p.product_name, r.gmv
+FROM ranked r LEFT JOIN products p ON r.product_id IS NOT DISTINCT FROM p.product_id
+WHERE r.rank <= 3"""
+
+GOLD_SUMMARY_SQL = SILVER_SQL + f"""
+SELECT (SELECT {_money('total_gmv')} FROM rollup) AS total_gmv,
+       (SELECT CAST(count(DISTINCT seller_id) + max(CASE WHEN seller_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+          FROM silver) AS sellers,
+       (SELECT CAST(count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+          FROM silver) AS products"""
+
+RECONCILE_GOLD_SQL = SILVER_SQL + f""",
+f AS (SELECT CAST(count(*) AS BIGINT) AS fact_rows, {_money('total_amount')} AS fact_gmv FROM fact),
+r AS (SELECT CAST(coalesce(sum(total_orders), 0) AS BIGINT) AS rollup_orders, {_money('total_gmv')} AS rollup_gmv,
+             count(*) AS n FROM rollup)
+SELECT fact_rows, rollup_orders, fact_gmv, rollup_gmv,
+       fact_rows = rollup_orders AND abs(coalesce(fact_gmv, 0) - coalesce(rollup_gmv, 0)) <= 0.005 * n AS consistent
+FROM f, r"""
+
+RELOAD_WAREHOUSE_SQL = SILVER_SQL + """
+SELECT order_id, buyer_id, seller_id, product_id, category, quantity, unit_price, total_amount, status,
+       date_trunc('second', event_ts) AS event_ts, CAST(event_ts AS DATE) AS date
+FROM fact WHERE event_ts IS NOT NULL"""
+
+WRITE_CLUSTERED_FACT_SQL = SILVER_SQL + """
+SELECT order_id, buyer_id, seller_id, product_id, category, quantity, unit_price, total_amount, status,
+       date_trunc('second', event_ts) AS event_ts, CAST(event_ts AS DATE) AS date,
+       CAST(year(event_ts) * 100 + month(event_ts) AS INTEGER) AS month
+FROM fact WHERE event_ts IS NOT NULL"""
+
+WRITE_CLUSTERED_ROLLUP_SQL = SILVER_SQL + """
+SELECT date, seller_id, category, CAST(total_orders AS BIGINT) AS total_orders, total_gmv,
+       CAST(cancelled_orders AS BIGINT) AS cancelled_orders,
+       CAST(year(date) * 100 + month(date) AS INTEGER) AS month
+FROM rollup WHERE date IS NOT NULL"""
+
+ROLLUP_LOAD_CORRECTIONS_SQL = """
+SELECT load_no, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE total_orders < 0 OR total_gmv < 0 OR cancelled_orders < 0) AS BIGINT) AS correction_rows,
+       CAST(sum(total_orders) AS BIGINT) AS net_orders,
+       CAST(round(sum(CAST(total_gmv AS DECIMAL(38, 6))), 2) AS DOUBLE) AS net_gmv
+FROM rollup_loads GROUP BY load_no"""
+
+SELLER_LOAD_HISTORY_SQL = """
+SELECT seller_id, CAST(count(*) AS BIGINT) AS loads, min(load_no) AS first_load, max(load_no) AS last_load,
+       CAST(count(*) FILTER (WHERE pn IS NOT NULL AND pn IS DISTINCT FROM seller_name) AS BIGINT) AS seller_name_changes,
+       CAST(count(*) FILTER (WHERE pc IS NOT NULL AND pc IS DISTINCT FROM city) AS BIGINT) AS city_changes,
+       CAST(count(*) FILTER (WHERE pk IS NOT NULL AND pk IS DISTINCT FROM category) AS BIGINT) AS category_changes
+FROM (SELECT *, lag(seller_name) OVER w AS pn, lag(city) OVER w AS pc, lag(category) OVER w AS pk
+      FROM seller_loads WINDOW w AS (PARTITION BY seller_id ORDER BY load_no))
+GROUP BY seller_id"""

@@ -37,6 +37,17 @@ CASES = {
     "merge_rollup_loads_day_seller": (warehouse.merge_rollup_loads_day_seller, oracle.MERGE_ROLLUP_LOADS_DAY_SELLER_SQL),
     "message_partition_load": (messages.message_partition_load, oracle.MESSAGE_PARTITION_LOAD_SQL),
     "duplicate_delivery_report": (messages.duplicate_delivery_report, oracle.DUPLICATE_DELIVERY_REPORT_SQL),
+    "order_lifecycle": (reports.order_lifecycle, oracle.ORDER_LIFECYCLE_SQL),
+    "bad_order_rows": (reports.bad_order_rows, oracle.BAD_ORDER_ROWS_SQL),
+    "seller_scorecard": (reports.seller_scorecard, oracle.SELLER_SCORECARD_SQL),
+    "top_products_by_category": (reports.top_products_by_category, oracle.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    "gold_summary": (reports.gold_summary, oracle.GOLD_SUMMARY_SQL),
+    "reconcile_gold": (reports.reconcile_gold, oracle.RECONCILE_GOLD_SQL),
+    "reload_warehouse": (warehouse.reload_warehouse, oracle.RELOAD_WAREHOUSE_SQL),
+    "write_clustered_fact": (warehouse.write_clustered_fact, oracle.WRITE_CLUSTERED_FACT_SQL),
+    "write_clustered_rollup": (warehouse.write_clustered_rollup, oracle.WRITE_CLUSTERED_ROLLUP_SQL),
+    "rollup_load_corrections": (warehouse.rollup_load_corrections, oracle.ROLLUP_LOAD_CORRECTIONS_SQL),
+    "seller_load_history": (warehouse.seller_load_history, oracle.SELLER_LOAD_HISTORY_SQL),
 }
 
 TABLES = ["bronze_orders", "order_messages", "seller_loads", "product_loads", "rollup_loads"]
