@@ -41,3 +41,17 @@ def test_results_are_kept_whatever_their_columns(spark, sf_small, scratch_dir):
     assert (got.ok, got.n_rows) == (True, 3)
     kept = spark.read.parquet(f"{scratch_dir}/results/query_id=1")
     assert kept.columns == ["nothing", "a_2", "a_3", "d"] and kept.count() == 3
+
+
+def test_gold_catalog_lists_columns_in_order(spark, sf_small):
+    from orderlake.schemas import GOLD_SCHEMAS
+
+    s = silver.build_silver(bronze(spark, sf_small))
+    tables = {"fact_orders": gold.fact_orders(s), "dim_seller": gold.dim_seller(s),
+              "dim_product": gold.dim_product(s), "agg_seller_daily": gold.agg_seller_daily(s)}
+    rows = adhoc.gold_catalog(spark, tables).collect()
+    for name, schema in GOLD_SCHEMAS.items():
+        mine = sorted((r.position, r.column_name, r.data_type, r.table_rows) for r in rows if r.table_name == name)
+        n = tables[name].count()
+        assert mine == [(i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(schema.fields)]
+    assert spark.table("dim_seller").count() == tables["dim_seller"].count()

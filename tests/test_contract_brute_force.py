@@ -143,3 +143,83 @@ def test_error_lines_and_labels(table):
         for path, rule in errors_of(b):
             want[(p, o, label, path, rule)] += 1
     assert lines == want
+
+
+def test_each_check_matches_brute_force(table):
+    m, raw = table
+    per_rule = {
+        "type": contract.check_types,
+        "minLength": contract.check_min_length,
+        "enum": contract.check_enum,
+        "minimum": contract.check_minimum,
+    }
+    expected = {k: errors_of(None if v is None else bytes(v)) for k, v in raw.items()}
+    for rule, check in per_rule.items():
+        got = Counter((r.partition, r.offset, r.path, r.rule) for r in check(m).collect())
+        want = Counter((p, o, path, r) for (p, o), errs in expected.items() for path, r in errs if r == rule)
+        assert got == want, rule
+    missing = Counter((r.partition, r.offset, r.missing_key) for r in contract.check_required(m).collect())
+    want_missing = Counter()
+    for (p, o), v in raw.items():
+        try:
+            obj = parse(None if v is None else bytes(v))
+        except Malformed:
+            continue
+        if isinstance(obj, dict):
+            for k in REQUIRED:
+                if k not in obj:
+                    want_missing[(p, o, k)] += 1
+    assert missing == want_missing
+    extra = {(r.partition, r.offset): r.extra_keys for r in contract.check_no_extra_fields(m).collect()}
+    want_extra = {}
+    for (p, o), v in raw.items():
+        try:
+            obj = parse(None if v is None else bytes(v))
+        except Malformed:
+            continue
+        if isinstance(obj, dict) and set(obj) - set(DECLARED):
+            want_extra[(p, o)] = sorted(set(obj) - set(DECLARED))
+    assert extra == want_extra
+
+
+def test_bronze_date_key_matches_brute_force(spark, table):
+    from datetime import date, timezone
+
+    m, raw = table
+    stamps = {(r.partition, r.offset): r.timestamp for r in m.select("partition", "offset", "timestamp").collect()}
+    got = {(r.partition, r.offset): r.date_key for r in decode.bronze_date_key(m).collect()}
+    want = {}
+    for key, v in raw.items():
+        row = decoded_of(None if v is None else bytes(v))
+        if row is None:
+            continue
+        fallback = stamps[key].astimezone(timezone.utc).date() if stamps[key].tzinfo else stamps[key].date()
+        prefix = (row["event_ts"] or "")[:10]
+        try:
+            day = date.fromisoformat(prefix) if len(prefix) == 10 and prefix[4] == "-" and prefix[7] == "-" else None
+        except ValueError:
+            day = None
+        want[key] = day or fallback
+    assert got == want
+
+
+def test_publish_round_trip_over_the_table(spark, odd_dir):
+    from orderlake.plans.lakehouse import bronze
+
+    b = bronze(spark, odd_dir)
+    rows = b.collect()
+    records = decode.publish_records(b).collect()
+    assert len(records) == len(rows)
+    got = Counter()
+    for rec in records:
+        obj = json.loads(rec.value)
+        assert rec.key == obj["seller_id"]
+        got[repr(tuple("NaN" if isinstance(obj[k], float) and math.isnan(obj[k]) else obj[k] for k in DECLARED))] += 1
+    want = Counter()
+    for row in rows:
+        vals = []
+        for k in DECLARED:
+            v = row[k]
+            vals.append("NaN" if isinstance(v, float) and math.isnan(v) else v)
+        want[repr(tuple(vals))] += 1
+    assert got == want
