@@ -27,3 +27,25 @@ def test_scan_is_pruned_and_filtered(spark, sf_small):
 def test_silver_needs_one_shuffle(spark, sf_small):
     p = plan_of(lakehouse.silver_frame(spark, sf_small))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_written_layouts_prune_partitions(spark, sf_small, scratch_dir):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from orderlake.operators import warehouse as shapes
+    from orderlake.plans.lakehouse import build_silver_tables, bronze
+    from orderlake.schemas import SILVER_SCHEMA
+    from orderlake.sources.warehouse import write_clustered
+
+    build_silver_tables(spark, bronze(spark, sf_small), scratch_dir)
+    part = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/partitioned")
+    p = plan_of(part.where(F.col("order_date") == datetime.date(2026, 3, 1)).select("order_id"))
+    assert "PartitionFilters: [isnotnull(order_date" in p
+    fact = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/orders")
+    layout = shapes.clustered_fact(shapes.warehouse_fact(fact.where("dq_flag = 'GOOD'")))
+    write_clustered(layout, f"{scratch_dir}/by_month", "month", ["seller_id", "event_ts"])
+    by_month = spark.read.parquet(f"{scratch_dir}/by_month")
+    p = plan_of(by_month.where((F.col("month") == 202603) & (F.col("seller_id") == "x")))
+    assert "PartitionFilters: [isnotnull(month" in p and "PushedFilters: [IsNotNull(seller_id), EqualTo(seller_id,x)]" in p
