@@ -73,7 +73,7 @@ def dedup_latest_orders(bronze: DataFrame) -> DataFrame:
     return latest_versions(keyed, "order_id", BRONZE_COLUMNS).select(*BRONZE_COLUMNS)
 
 
-def _reason_checks() -> dict[str, Column]:
+def _reason_conditions() -> dict[str, Column]:
     """Each reason a raw row is BAD, as a boolean, in reason-name order.
 
     Raw values decide: a null total is GOOD (it is filled with 0.0 later),
@@ -89,7 +89,7 @@ def _reason_checks() -> dict[str, Column]:
 def is_bad() -> Column:
     """True when any quality reason applies."""
     bad = F.lit(False)
-    for check in _reason_checks().values():
+    for check in _reason_conditions().values():
         bad = bad | check
     return bad
 
@@ -98,7 +98,7 @@ def quality_reasons() -> Column:
     """Sorted reasons a raw row is BAD (empty when GOOD)."""
     parts = [
         F.when(check, F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
-        for name, check in _reason_checks().items()
+        for name, check in _reason_conditions().items()
     ]
     return F.flatten(F.array(*parts))
 
