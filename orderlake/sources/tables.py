@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.schemas import TABLE_SCHEMAS
+from orderlake.schemas import INGESTED_BRONZE_SCHEMA, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,3 +68,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sprea
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def write_bronze(df: DataFrame, path: str) -> None:
+    """Append Bronze rows (with a ``date`` column) as Snappy Parquet under ``date=<key>``.
+
+    Bronze is append-only; an empty DataFrame adds no rows.  The streaming
+    ingest writes the same layout through its file sink.
+    """
+    df.write.mode("append").option("compression", "snappy").partitionBy("date").parquet(path)
+
+
+def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Read every Bronze file under ``path``, recovering ``date`` from the folder names."""
+    return spark.read.schema(INGESTED_BRONZE_SCHEMA).parquet(path)
