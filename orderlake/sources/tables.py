@@ -50,17 +50,25 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
+def output_ranges(df: DataFrame) -> int:
+    """Number of range partitions (write tasks) for a partitioned or clustered write."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spread_by: list[str]) -> None:
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_cols``.
 
     Rows are range-partitioned on the partition columns and then on
     ``spread_by``, so a large partition value is split over several tasks,
-    small ones share a task, and each task writes few files.  The overwrite
-    is static: partitions that no longer have rows disappear.
+    small ones share a task, and each task writes few files.  The range
+    count is the session's shuffle-partition count, given explicitly so that
+    adaptive execution cannot merge the ranges into a few tasks that would
+    then write every partition folder one after another.  The overwrite is
+    static: partitions that no longer have rows disappear.
     """
     keys = partition_cols + spread_by
     (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(output_ranges(df), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

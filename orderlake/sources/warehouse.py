@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.tables import write_snapshot
+from orderlake.sources.tables import output_ranges, write_snapshot
 
 WAREHOUSE_TABLES = ["fact_orders", "dim_seller", "dim_product", "agg_seller_daily"]
 
@@ -53,7 +53,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, sort_by: list[
     """
     keys = [partition_col] + sort_by
     (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(output_ranges(df), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
