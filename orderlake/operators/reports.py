@@ -402,3 +402,26 @@ def text_variants(bronze: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("field", "canonical", "text")
     )
+
+
+def late_arrival_impact(silver: DataFrame, threshold_seconds: int = 86_400) -> DataFrame:
+    """Per order date: Silver orders and GMV whose winning version arrived late.
+
+    A version is late when its arrival is more than ``threshold_seconds``
+    after its event time; these are the orders a rebuild run before the
+    late rows arrived would have missed or shown in an older state.  GMV is
+    the exact sum of total_amount over all such orders (BAD ones included,
+    as in Silver's own GMV).
+    """
+    delay = micros_between(F.col("event_ts"), F.col("ingested_at"))
+    late = F.coalesce(delay > F.lit(threshold_seconds * 1_000_000), F.lit(False))
+    return (
+        silver.select("order_date", late.alias("_late"), "total_amount")
+        .groupBy("order_date")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("_late")).alias("late_orders"),
+            exact_sum(F.when(F.col("_late"), F.col("total_amount"))).alias("late_gmv"),
+        )
+        .orderBy("order_date")
+    )

@@ -174,3 +174,8 @@ def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_status_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and status texts in Bronze that differ from an allowed value only in case or spacing."""
     return reports.text_variants(bronze(spark, data_dir))
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date: orders and GMV whose winning version arrived more than a day late."""
+    return reports.late_arrival_impact(silver_frame(spark, data_dir))

@@ -218,3 +218,24 @@ def test_variant_reports_match_brute_force(spark, odd_dir):
             if canon is not None and canon != text:
                 want[(field, text)] = (canon, int(n))
     assert got == want
+
+
+def test_late_arrival_impact_matches_brute_force(spark, odd_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlake.plans import lakehouse
+
+    s = lakehouse.silver_frame(spark, odd_dir)
+    got = {r.order_date: (r.orders, r.late_orders, r.late_gmv) for r in reports.late_arrival_impact(s).collect()}
+    want = {}
+    for r in s.select("order_date", "event_ts", "ingested_at", "total_amount").collect():
+        orders, late, gmv = want.get(r.order_date, (0, 0, None))
+        is_late = r.event_ts is not None and r.ingested_at is not None and (
+            (r.ingested_at - r.event_ts).total_seconds() > 86_400
+        )
+        if is_late:
+            gmv = (gmv or Decimal(0)) + Decimal(repr(r.total_amount))
+        want[r.order_date] = (orders + 1, late + int(is_late), gmv)
+    want = {k: (o, n, None if g is None else float(g.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)))
+            for k, (o, n, g) in want.items()}
+    assert got == want
