@@ -425,3 +425,32 @@ def late_arrival_impact(silver: DataFrame, threshold_seconds: int = 86_400) -> D
         )
         .orderBy("order_date")
     )
+
+
+def seller_city_gmv_share(rollup: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Monthly GMV per seller city and its share of the month's GMV.
+
+    The rollup (one row per day, seller and category) is joined to the
+    seller dimension (one row per seller) on its key, so no seller's rows
+    multiply; the month totals are summed from the small per-city result.
+    """
+    month = (F.year("date") * 100 + F.month("date")).cast("int")
+    cities = sellers.where(F.col("seller_id").isNotNull()).select("seller_id", "city")
+    per_city = (
+        rollup.where(F.col("date").isNotNull())
+        .join(cities, "seller_id", "left")
+        .groupBy(month.alias("month"), "city")
+        .agg(F.sum("total_orders").alias("orders"), *money_parts(F.col("total_gmv"), "gmv"))
+    )
+    month_total = per_city.groupBy("month").agg(F.sum("gmv__sum").alias("_month_sum"))
+    return (
+        per_city.join(month_total, "month")
+        .select(
+            "month",
+            "city",
+            "orders",
+            finish_money("gmv"),
+            (F.col("gmv__sum").cast("double") / F.col("_month_sum").cast("double")).alias("share"),
+        )
+        .orderBy("month", F.desc("gmv"), "city")
+    )

@@ -179,3 +179,9 @@ def category_status_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order date: orders and GMV whose winning version arrived more than a day late."""
     return reports.late_arrival_impact(silver_frame(spark, data_dir))
+
+
+def seller_city_gmv_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly GMV per seller city and its share of the month's GMV."""
+    s = silver_frame(spark, data_dir)
+    return reports.seller_city_gmv_share(gold.agg_seller_daily(s), gold.dim_seller(s))

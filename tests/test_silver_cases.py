@@ -239,3 +239,30 @@ def test_late_arrival_impact_matches_brute_force(spark, odd_dir):
     want = {k: (o, n, None if g is None else float(g.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)))
             for k, (o, n, g) in want.items()}
     assert got == want
+
+
+def test_seller_city_share_matches_brute_force(spark, sf_mid):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlake.plans import lakehouse
+
+    s = lakehouse.silver_frame(spark, sf_mid)
+    rollup, sellers = gold.agg_seller_daily(s), gold.dim_seller(s)
+    got = {(r.month, r.city): (r.orders, r.gmv, r.share) for r in reports.seller_city_gmv_share(rollup, sellers).collect()}
+    city = {r.seller_id: r.city for r in sellers.collect() if r.seller_id is not None}
+    sums, orders = {}, {}
+    for r in rollup.collect():
+        if r.date is None:
+            continue
+        key = (r.date.year * 100 + r.date.month, city.get(r.seller_id))
+        sums[key] = sums.get(key, Decimal(0)) + Decimal(repr(r.total_gmv))
+        orders[key] = orders.get(key, 0) + r.total_orders
+    month_sum = {}
+    for (m, _), v in sums.items():
+        month_sum[m] = month_sum.get(m, Decimal(0)) + v
+    assert set(got) == set(sums)
+    for key, v in sums.items():
+        o, gmv, share = got[key]
+        assert o == orders[key]
+        assert gmv == float(v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert abs(share - float(v / month_sum[key[0]])) < 1e-12
