@@ -338,3 +338,18 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS loads, min(load_no) AS first_load,
 FROM (SELECT *, lag(seller_name) OVER w AS pn, lag(city) OVER w AS pc, lag(category) OVER w AS pk
       FROM seller_loads WINDOW w AS (PARTITION BY seller_id ORDER BY load_no))
 GROUP BY seller_id"""
+
+LATE_ARRIVAL_IMPACT_SQL = SILVER_SQL + f""",
+flagged AS (SELECT order_date, total_amount,
+                   coalesce(date_diff('microsecond', event_ts, ingested_at) > 86400000000, false) AS late
+            FROM silver)
+SELECT order_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders,
+       {_money('CASE WHEN late THEN total_amount END')} AS late_gmv
+FROM flagged GROUP BY order_date"""
+
+SELLER_NAME_VARIANTS_SQL = SILVER_SQL + """,
+per_name AS (SELECT seller_id, seller_name, count(*) AS n FROM silver WHERE seller_id IS NOT NULL GROUP BY ALL),
+per_seller AS (SELECT seller_id, count(*) AS variants FROM per_name GROUP BY seller_id)
+SELECT p.seller_id, p.seller_name, CAST(p.n AS BIGINT) AS rows, CAST(s.variants AS BIGINT) AS variants
+FROM per_name p JOIN per_seller s USING (seller_id) WHERE s.variants > 1"""

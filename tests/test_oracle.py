@@ -48,6 +48,8 @@ CASES = {
     "write_clustered_rollup": (warehouse.write_clustered_rollup, oracle.WRITE_CLUSTERED_ROLLUP_SQL),
     "rollup_load_corrections": (warehouse.rollup_load_corrections, oracle.ROLLUP_LOAD_CORRECTIONS_SQL),
     "seller_load_history": (warehouse.seller_load_history, oracle.SELLER_LOAD_HISTORY_SQL),
+    "late_arrival_impact": (reports.late_arrival_impact, oracle.LATE_ARRIVAL_IMPACT_SQL),
+    "seller_name_variants": (reports.seller_name_variants, oracle.SELLER_NAME_VARIANTS_SQL),
 }
 
 TABLES = ["bronze_orders", "order_messages", "seller_loads", "product_loads", "rollup_loads"]
