@@ -49,3 +49,30 @@ def test_written_layouts_prune_partitions(spark, sf_small, scratch_dir):
     by_month = spark.read.parquet(f"{scratch_dir}/by_month")
     p = plan_of(by_month.where((F.col("month") == 202603) & (F.col("seller_id") == "x")))
     assert "PartitionFilters: [isnotnull(month" in p and "PushedFilters: [IsNotNull(seller_id), EqualTo(seller_id,x)]" in p
+
+
+def test_clustered_files_are_sorted_and_disjoint(spark, sf_small, scratch_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from orderlake.operators import warehouse as shapes
+    from orderlake.plans.lakehouse import fact_frame
+    from orderlake.sources.warehouse import write_clustered
+
+    layout = shapes.clustered_fact(shapes.warehouse_fact(fact_frame(spark, sf_small)))
+    write_clustered(layout, f"{scratch_dir}/by_month", "month", ["seller_id", "event_ts"])
+    months = glob.glob(f"{scratch_dir}/by_month/month=*")
+    assert months
+    for folder in months:
+        ranges = []
+        for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            t = pq.read_table(f, columns=["seller_id", "event_ts"]).to_pylist()
+            keys = [(r["seller_id"], r["event_ts"]) for r in t]
+            assert keys == sorted(keys)
+            if keys:
+                ranges.append((keys[0], keys[-1]))
+        ranges.sort()
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(f"{scratch_dir}/by_month").count() == layout.count()
