@@ -266,3 +266,23 @@ def test_seller_city_share_matches_brute_force(spark, sf_mid):
         assert o == orders[key]
         assert gmv == float(v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert abs(share - float(v / month_sum[key[0]])) < 1e-12
+
+
+def test_rebuild_moves_an_order_and_drops_emptied_partitions(spark, scratch_dir):
+    import glob
+
+    from orderlake.plans.lakehouse import build_silver_tables
+    from orderlake.schemas import SILVER_SCHEMA
+
+    before = spark.createDataFrame([row(order_id="m1", event_ts="2026-04-13T10:00:00")], BRONZE_SCHEMA)
+    build_silver_tables(spark, before, scratch_dir)
+    assert glob.glob(f"{scratch_dir}/partitioned/order_date=2026-04-13")
+    moved = spark.createDataFrame(
+        [row(order_id="m1", event_ts="2026-04-13T10:00:00"),
+         row(order_id="m1", event_ts="2026-04-15T09:00:00", ingested_at="2026-04-15T09:00:01+00:00")],
+        BRONZE_SCHEMA,
+    )
+    build_silver_tables(spark, moved, scratch_dir)
+    part = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/partitioned").collect()
+    assert [(r.order_id, str(r.order_date)) for r in part] == [("m1", "2026-04-15")]
+    assert not glob.glob(f"{scratch_dir}/partitioned/order_date=2026-04-13")
