@@ -10,8 +10,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.llm import packing, token_files
+from orderlake.llm import bpe, packing, token_files
 from orderlake.llm.storage import shared_folder
 
 
@@ -33,3 +34,12 @@ def token_file_offsets(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, similar documents together."""
     return packing.pack(documents(spark, data_dir), vocabulary("byte_bpe_50k.json", tokenizer_dir))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with the byte-level vocabulary and decode the ids again; digests of both."""
+    encoded = bpe.encode(documents(spark, data_dir), vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
