@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from orderlake.llm.pieces import PieceIds, text_batches
+from orderlake.llm.pieces import PieceIds, flattened, text_batches
 
 #: The published split pattern of the byte-level vocabulary; white space by its Unicode property.
 SPLIT = regex.compile(
@@ -110,11 +110,11 @@ class Vocabulary:
             found |= zip(rest, self.db.sql(ENCODE_SQL).to_arrow_table().column("ids").to_pylist())
         return [found[word] for word in words]
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of pieces of text, split into words by the pattern."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pieces of text, how many each has); the pattern splits a piece into words."""
         split = [[word.encode() for word in SPLIT.findall(piece.decode())] for piece in pieces]
         ids = iter(self.encode_words([word for words in split for word in words]))
-        return [[i for _ in words for i in next(ids)] for words in split]
+        return flattened([[i for _ in words for i in next(ids)] for words in split])
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The bytes of each text, from the ids of all texts one after the other."""
@@ -147,7 +147,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, store = vocabulary(ranks_path)
-        for rows, data, offsets in text_batches(batches, "text", 4 << 20):
+        for rows, data, offsets in text_batches(batches, "text"):
             ids, ends = store.lookup(data, offsets)
             raw = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_pydict({

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ WIDE_SPACE_ENDS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8,
 WIDE_SPACE_LEADS = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, text bytes, row offsets) of about ``max_bytes`` of text at a time; null texts are empty.
 
     A single longer text still comes whole, in a batch of its own.
@@ -91,7 +92,8 @@ def without_spaces(data: np.ndarray, starts: np.ndarray, offsets: np.ndarray) ->
     led[after[leads]] -= 1
     keep = np.cumsum(led[:-1]) == 0
     moved = np.concatenate([[0], np.cumsum(keep)])
-    return LOWER[data[keep]], np.unique(moved[starts][moved[starts] < moved[-1]]), moved[offsets]
+    starts = moved[starts]
+    return LOWER[data[keep]], starts[np.diff(starts, append=moved[-1]) > 0], moved[offsets]
 
 
 def different_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -105,28 +107,28 @@ def different_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
 class PieceIds:
     """Token ids of every piece seen so far, encoded once each and kept while they fit.
 
-    ``encode`` takes a list of bytes and returns a list of id lists.  The store
+    ``encode`` takes a list of bytes and returns the ids of all, one after the
+    other, and how many each has.  The store
     is emptied when it holds more than ``max_pieces``, so its memory is bounded.
     ``folded`` is for tokenizers that lower-case a text and drop its white
     space: pieces then differ only where their ids can.
     """
 
-    def __init__(self, encode, highest_id: int, folded: bool = False, max_pieces: int = 1_000_000):
+    def __init__(self, encode, highest_id: int, folded: bool = False, max_pieces: int = 800_000):
         self.encode, self.highest_id, self.folded, self.max_pieces, self.known = encode, highest_id, folded, max_pieces, {}
         self.ids, self.ends = np.empty(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
 
     def _add(self, pieces: list[bytes]) -> None:
         for at in range(0, len(pieces), 20_000):
             part = pieces[at:at + 20_000]
-            encoded = self.encode(part)
-            flat = np.fromiter((i for ids in encoded for i in ids), np.int32)
+            flat, counts = self.encode(part)
             used, n = int(self.ends[len(self.known)]), len(self.known)
             while used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             while n + len(part) + 1 > len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             self.ids[used:used + len(flat)] = flat
-            self.ends[n + 1:n + len(part) + 1] = used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(part)))
+            self.ends[n + 1:n + len(part) + 1] = used + np.cumsum(counts)
             self.known.update(zip(part, range(n, n + len(part))))
 
     def lookup(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,16 +151,31 @@ class PieceIds:
         return self.ids[at], ends[np.searchsorted(starts, offsets)]
 
 
+def flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(all ids one after the other, how many each list has)."""
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
 @lru_cache(2)
 def tokenizer_ids(path: str, folded: bool = False) -> PieceIds:
     """The store of a tokenizer file of the ``tokenizers`` library, one for each Python worker."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
 
-    def encode(pieces: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+    def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+
+    def encode_joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a tokenizer that drops white space: many pieces in one text, a null character between them."""
+        if any(b"\0" in piece for piece in pieces):
+            return encode(pieces)
+        texts = [b" \0 ".join([*pieces[at:at + 500], b""]).decode() for at in range(0, len(pieces), 500)]
+        ids, _ = flattened([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        between = ids == mark[0]
+        return ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1
 
-    return PieceIds(encode, max(tokenizer.get_vocab().values()), folded)
+    mark = tokenizer.encode("\0", add_special_tokens=False).ids
+    return PieceIds(encode_joined if folded and len(mark) == 1 else encode, max(tokenizer.get_vocab().values()), folded)
 
 
 def with_end_id(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
