@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, packing, token_files
+from orderlake.llm import bpe, packing, simhash, token_files
 from orderlake.llm.storage import shared_folder
 
 
@@ -43,3 +43,9 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document and the least document it is a near-duplicate of."""
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
