@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, packing, simhash, token_files
+from orderlake.llm import bpe, language, packing, quality, simhash, token_files
 from orderlake.llm.storage import shared_folder
 
 
@@ -49,3 +49,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document and the least document it is a near-duplicate of."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    judged = quality.judge(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that learns from three quarters of them."""
+    docs = documents(spark, data_dir)
+    found = language.predict(docs, language.train(docs.where(~held_out(4, 2))))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
