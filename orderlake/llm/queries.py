@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, packing, quality, simhash, token_files
+from orderlake.llm import bpe, language, packing, quality, simhash, token_files, toxicity
 from orderlake.llm.storage import shared_folder
 
 
@@ -67,3 +67,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = language.predict(docs, language.train(docs.where(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that learns from four fifths of the labels."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out(5, 0))))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
