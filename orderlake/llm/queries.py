@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, packing, quality, simhash, token_files, toxicity
+from orderlake.llm import bpe, language, packing, quality, simhash, substrings, token_files, toxicity
 from orderlake.llm.storage import shared_folder
 
 
@@ -74,3 +74,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out(5, 0))))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has; a digest of the words left."""
+    kept = substrings.remove_repeated_passages(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
