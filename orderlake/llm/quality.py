@@ -51,8 +51,9 @@ def word_statistics(docs: DataFrame) -> DataFrame:
     """Counts over every whole text: words, their characters, symbols, repeated lines and repeated words.
 
     Words are divided by ASCII white space.  A null text has none.  ``lang`` is
-    kept as the stratum; other columns are not read.
+    kept as the stratum and a column ``row``, if there is one, as it is.
     """
+    kept = [c for c in docs.columns if c in ("doc_id", "lang", "row")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
@@ -64,12 +65,13 @@ def word_statistics(docs: DataFrame) -> DataFrame:
                 counts.append((len(words), len(lines) - len(set(lines)), repeated_words(words)))
             n_words, n_dup_lines, n_repeat_words = np.array(counts, np.int64).T
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "lang": rows.column("lang"), "n_words": n_words, "word_chars": np.diff(sums[0]),
+                **{c: rows.column(c) for c in kept}, "n_words": n_words, "word_chars": np.diff(sums[0]),
                 "n_symbols": np.diff(sums[1]), "n_dup_lines": n_dup_lines, "n_repeat_words": n_repeat_words,
             })
 
-    schema = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return docs.select("doc_id", "text", "lang").mapInArrow(run, schema)
+    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    schema = ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept), counts])
+    return docs.select(*kept, "text").mapInArrow(run, schema)
 
 
 def base_failed() -> Column:
@@ -124,14 +126,27 @@ def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, allowed: float
     return {key: lowest_cutoff(good, bad, allowed / len(RULES), error / len(counts)) for key, (bad, good) in counts.items()}
 
 
+def kept_by(cutoffs: dict[tuple[str | None, str], int]) -> Column:
+    """Whether neither the base rules nor the cutoffs reject a row of statistics."""
+    scores = rule_scores()
+    above = (F.col("lang").eqNullSafe(lang) & (scores[rule] > cutoff) for (lang, rule), cutoff in cutoffs.items() if cutoff < TOP)
+    return ~base_failed() & ~reduce(or_, above, F.lit(False))
+
+
 def judge(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
     """The counts of every document with ``base_failed`` and ``kept``.
 
     A stratum without labelled good documents is judged by the base rules
-    alone.  Repeated and null ids keep their rows.
+    alone.  Repeated and null ids keep their rows; other columns are not read.
     """
-    statistics = saved(word_statistics(docs))
+    statistics = saved(word_statistics(docs.select("doc_id", "text", "lang")))
     cutoffs = controlled_cutoffs(statistics, labels, allowed, error)
-    scores = rule_scores()
-    rejected = reduce(or_, (F.col("lang").eqNullSafe(lang) & (scores[rule] > cutoff) for (lang, rule), cutoff in cutoffs.items() if cutoff < TOP), F.lit(False))
-    return statistics.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~rejected})
+    return statistics.withColumns({"base_failed": base_failed(), "kept": kept_by(cutoffs)})
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns and without a shuffle of the texts."""
+    judged = saved(word_statistics(docs.select("doc_id", "text", "lang")))
+    cutoffs = controlled_cutoffs(judged, labels, allowed, error)
+    rows = word_statistics(docs.select("text", "lang", F.struct(*docs.columns).alias("row")))
+    return rows.where(kept_by(cutoffs)).select("row.*")

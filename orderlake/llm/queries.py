@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, packing, quality, simhash, substrings, token_files, toxicity
+from orderlake.llm import bpe, language, lines, packing, quality, simhash, substrings, token_files, toxicity
 from orderlake.llm.storage import shared_folder
 
 
@@ -79,4 +79,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has; a digest of the words left."""
     kept = substrings.remove_repeated_passages(documents(spark, data_dir))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove lines that an earlier line of any document repeats, give or take a word."""
+    return lines.remove_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")

@@ -99,13 +99,13 @@ def window_sums(names: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, n_removed and ``kept``, the words left, joined by spaces.
+    """``docs`` with the words left in ``text``, joined by spaces, and n_words and n_removed.
 
     A word goes if it lies in a window of ``window`` words that a document with
     a smaller ``doc_id`` has as well.  Windows are judged on the input, so the
     order of removal does not matter.  Null texts have no words; rows without
     ``doc_id`` keep all their words and remove none elsewhere; rows that share
-    an id are not earlier than each other.  Other columns are not read.
+    an id are not earlier than each other.  Other columns are kept as they are.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -138,7 +138,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             np.add.at(closed, np.maximum(high[alone] - window, 0), 1)  # windows that start from there to `low` hold it
             np.add.at(closed, low[alone] + 1, -1)
             free = np.cumsum(closed[:-1]) == 0
-            for i in np.flatnonzero(np.diff(ends) >= window):
+            copied = rows.column("copied").fill_null(False).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero((np.diff(ends) >= window) & ~copied):
                 starts = np.flatnonzero(free[ends[i]:ends[i + 1] - window + 1])
                 if len(starts):
                     one, two = window_sums(names[ends[i]:ends[i + 1]], window)
@@ -151,6 +152,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
             raw, ends, starts, out = data.tobytes(), offsets.tolist(), rows.column("starts"), []
+            copied = rows.column("copied").to_pylist()
             for i, (a, b) in enumerate(zip(ends, ends[1:])):
                 found = raw[a:b].split()
                 gone = np.zeros(len(found) + 1, np.int64)
@@ -159,18 +161,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     np.add.at(gone, first, 1)
                     np.add.at(gone, first + window, -1)
                 stays = np.cumsum(gone[:-1]) == 0
+                if copied[i] and len(found) >= window:
+                    stays[:] = False
                 kept = found if stays.all() else [found[k] for k in np.flatnonzero(stays)]
                 out.append((len(found), len(found) - len(kept), b" ".join(kept)))
             n, removed, text = zip(*out)
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_words": n, "n_removed": removed, "kept": pa.array(text, pa.binary()).cast(pa.string())})
+            yield pa.RecordBatch.from_pydict({"rest": rows.column("rest"), "n_words": n, "n_removed": removed, "kept": pa.array(text, pa.binary()).cast(pa.string())})
 
     key = ["doc_id", "version"]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     named = texts.where("doc_id is not null").mapInArrow(name_symbols, "name long, doc_id long, version long")
-    shared = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("name")
-    lists = named.join(shared, "name").groupBy(*key).agg(F.collect_set("name").alias("shared"))
-    marked = texts.join(lists, key, "left")
+    shared = named.groupBy("name").agg(F.min("version").alias("one"), F.max("version").alias("other")).where("one <> other").select("name")
+    rows = texts.select(*key)
+    whole = rows.groupBy("version").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = rows.join(whole, "version").where("doc_id > first").select(*key, F.lit(None).cast("long").alias("name"), F.lit(True).alias("copied"))
+    lists = named.join(shared, "name").select(*key, "name", F.lit(False).alias("copied")).union(copies)
+    lists = lists.groupBy(*key).agg(F.collect_set("name").alias("shared"), F.max("copied").alias("copied"))
+    rest = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest")
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), rest).join(lists, key, "left")
     windows = marked.where("doc_id is not null").mapInArrow(open_windows, "one long, two long, doc_id long, version long, start long")
     first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("one", "two", "first")
     repeats = windows.join(first, ["one", "two"]).where("doc_id > first").groupBy(*key).agg(F.collect_set("start").alias("starts"))
-    return marked.join(repeats, key, "left").select("doc_id", "text", "starts").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
+    given = marked.join(repeats, key, "left").select("rest", "text", "starts", "copied")
+    kind = given.schema["rest"].dataType.simpleString()
+    left = given.mapInArrow(keep, f"rest {kind}, n_words long, n_removed long, kept string")
+    return left.select(*[F.col("kept").alias("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns], "n_words", "n_removed")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.pieces import text_batches
+from orderlake.llm.storage import saved
 
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = str.maketrans("авеикмнорстухіјѕԁɡαβεικνορτυχ", "abeukmhopctyxijsdgabeikvoptux")
@@ -85,7 +86,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` labelled documents, chosen by a hash of their id: text, toxic and half (0 or 1)."""
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = int(min(1, rows / max(1, marks.count())) * (1 << 30))
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    chosen = F.broadcast(marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share).limit(2 * rows))  # two numbers a row
     return docs.where("text is not null").join(chosen, "doc_id").select("text", "toxic", F.pmod(F.xxhash64(F.xxhash64("doc_id")), F.lit(2)).alias("half"))
 
 
@@ -161,7 +162,7 @@ def densities(docs: DataFrame, model: ToxicityModel, kept: str, kind: str) -> Da
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> ToxicityModel:
     """Learn the lexicon from a sample of about ``rows`` labelled documents and fit the scale on half of it."""
-    sample = labelled_sample(docs, labels, rows)
+    sample = saved(labelled_sample(docs, labels, rows))
     model = ToxicityModel(learn_lexicon(sample))
     known = densities(sample.where("half = 1"), model, "toxic", "long").toPandas()
     if known.toxic.nunique() == 2:
