@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import saved
+
 #: Shorter lines stay: one word is too much of them.
 MIN_WORDS = 8
 
@@ -51,7 +53,7 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     edges = lines.select("id", F.explode(ends).alias("edge"))
     shared = edges.groupBy("edge").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("edge")
     likely = edges.join(shared, "edge").select("id").distinct()
-    split = lines.join(likely, "id").select("id", "first", F.split("content", " ").alias("words"))
+    split = saved(lines.join(likely, "id").select("id", "first", F.split("content", " ").alias("words")))
 
     placed = split.select("id", "first", F.size("words").alias("n"), F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("placed"), F.transform("words", lambda w: F.xxhash64(w)).alias("loose"))
     summed = placed.withColumns({"all_placed": _combined("placed"), "all_loose": _combined("loose")})

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, lines, packing, quality, simhash, substrings, token_files, toxicity
+from orderlake.llm import bpe, language, lines, packing, quality, search, simhash, substrings, token_files, toxicity
 from orderlake.llm.storage import shared_folder
 
 
@@ -85,3 +85,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove lines that an earlier line of any document repeats, give or take a word."""
     return lines.remove_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 20."""
+    docs = documents(spark, data_dir)
+    return search.top_documents(docs.where("doc_id % 20 = 0"), docs)

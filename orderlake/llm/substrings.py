@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.pieces import CLASSES, SPACE, different_pieces, text_batches
+from orderlake.llm.storage import saved
 
 ROUNDS = 7
 FAR = 1 << 40  # the context of a symbol whose name a text's border settled
@@ -139,7 +140,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             np.add.at(closed, low[alone] + 1, -1)
             free = np.cumsum(closed[:-1]) == 0
             copied = rows.column("copied").fill_null(False).to_numpy(zero_copy_only=False)
-            for i in np.flatnonzero((np.diff(ends) >= window) & ~copied):
+            unnamed = rows.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero((np.diff(ends) >= window) & ~copied & ~unnamed):
                 starts = np.flatnonzero(free[ends[i]:ends[i + 1] - window + 1])
                 if len(starts):
                     one, two = window_sums(names[ends[i]:ends[i + 1]], window)
@@ -176,10 +178,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     whole = rows.groupBy("version").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = rows.join(whole, "version").where("doc_id > first").select(*key, F.lit(None).cast("long").alias("name"), F.lit(True).alias("copied"))
     lists = named.join(shared, "name").select(*key, "name", F.lit(False).alias("copied")).union(copies)
-    lists = lists.groupBy(*key).agg(F.collect_set("name").alias("shared"), F.max("copied").alias("copied"))
+    lists = saved(lists.groupBy(*key).agg(F.collect_set("name").alias("shared"), F.max("copied").alias("copied")))
     rest = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest")
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), rest).join(lists, key, "left")
-    windows = marked.where("doc_id is not null").mapInArrow(open_windows, "one long, two long, doc_id long, version long, start long")
+    windows = marked.mapInArrow(open_windows, "one long, two long, doc_id long, version long, start long")
     first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("one", "two", "first")
     repeats = windows.join(first, ["one", "two"]).where("doc_id > first").groupBy(*key).agg(F.collect_set("start").alias("starts"))
     given = marked.join(repeats, key, "left").select("rest", "text", "starts", "copied")
