@@ -1,9 +1,9 @@
 """Exact money arithmetic.
 
 Amounts are stored as doubles, but sums are taken exactly: each amount is
-read as a ``decimal(38, 6)``, summed as a decimal and rounded half away from
-zero to two places before it is returned as a double.  A NaN amount makes
-the result NaN.  Partial sums can be re-summed, so a total computed from
+read as a ``decimal(38, 12)``, summed as a decimal and rounded half away from
+zero to two places before it is returned as a double.  A NaN or infinite
+amount makes the result NaN; one beyond the decimal's range is an error.  Partial sums can be re-summed, so a total computed from
 per-group partials equals the total over the rows.
 """
 
@@ -13,20 +13,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(38, 6)
+MONEY = DecimalType(38, 12)
 NAN = float("nan")
 
 
+def not_finite(c: Column) -> Column:
+    """Whether an amount is NaN or infinite; null for a null amount."""
+    return F.when(c.isNotNull(), F.isnan(c) | (F.abs(c) == float("inf")))
+
+
 def as_money(c: Column) -> Column:
     """Exact decimal of an amount; NaN and infinities give null."""
-    return F.when(~F.isnan(c), c).try_cast(MONEY)
+    return F.when(~not_finite(c), c).cast(MONEY)
 
 
 def money_parts(c: Column, name: str) -> list[Column]:
     """Aggregates for a re-summable exact total: the decimal sum and a NaN flag."""
     return [
         F.sum(as_money(c)).alias(f"{name}__sum"),
-        F.max(F.isnan(c)).alias(f"{name}__nan"),
+        F.max(not_finite(c)).alias(f"{name}__nan"),
     ]
 
 
@@ -49,13 +54,13 @@ def finish_money(name: str) -> Column:
 
 def exact_sum(c: Column) -> Column:
     """Aggregate: exact sum of an amount column, rounded to 2 places, as a double."""
-    return F.when(F.max(F.isnan(c)), F.lit(NAN)).otherwise(
+    return F.when(F.max(not_finite(c)), F.lit(NAN)).otherwise(
         F.round(F.sum(as_money(c)), 2).cast("double")
     )
 
 
 def exact_mean(c: Column) -> Column:
     """Aggregate: exact mean of an amount column, rounded to 2 places, as a double."""
-    return F.when(F.max(F.isnan(c)), F.lit(NAN)).otherwise(
+    return F.when(F.max(not_finite(c)), F.lit(NAN)).otherwise(
         F.round(F.avg(as_money(c)), 2).cast("double")
     )

@@ -35,7 +35,7 @@ def clean_statement(sql_text: str | None) -> str:
 
 def as_query(statement: str) -> str:
     """Wrap a statement so that only a single read-only query can parse."""
-    return f"SELECT * FROM (\n{statement}\n)"
+    return f"WITH asked AS (\n{statement}\n) SELECT * FROM asked"
 
 
 def _first_line(exc: Exception) -> str:
@@ -64,18 +64,16 @@ def query_gold(spark: SparkSession, sql_text: str) -> Answer:
 def run_and_count(result: DataFrame, keep_at: str | None = None) -> int:
     """Run a query to the end, evaluating every column, and return its row count.
 
-    With ``keep_at`` the result is written there as Parquet (duplicate
-    column names get their position appended); otherwise it goes to the
-    noop sink.
+    With ``keep_at`` the result is written there as Parquet, its columns named
+    by their place, since a query may name them alike; otherwise it goes to
+    the noop sink.
     """
     observation = Observation()
     observed = result.observe(observation, F.count(F.lit(1)).alias("n"))
     if keep_at is None:
         observed.write.format("noop").mode("overwrite").save()
     else:
-        names = observed.columns
-        unique = [n if names.count(n) == 1 else f"{n}_{i + 1}" for i, n in enumerate(names)]
-        renamed = observed.toDF(*unique)
+        renamed = observed.toDF(*[f"column_{i + 1}" for i in range(len(observed.columns))])
         storable = [
             F.col(f"`{f.name}`").cast("string").alias(f.name) if _not_storable(f.dataType) else F.col(f"`{f.name}`")
             for f in renamed.schema.fields

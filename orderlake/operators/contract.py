@@ -35,7 +35,7 @@ MINIMUMS = {"quantity": 1, "unit_price": 0, "total_amount": 0}
 DATETIME_FIELDS = ["event_ts"]
 
 # RFC 3339 date-time; the offset may be left out.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})?$"
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})?\z"
 
 TEXT = "_text"
 VARIANT = "_v"
@@ -60,7 +60,12 @@ def parse_messages(df: DataFrame) -> DataFrame:
     """
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
     with_text = df.withColumn(TEXT, text)
-    parsed = with_text.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(TEXT)).alias(VARIANT)))))
+    # The parser stops after one value.  Only a text that is one value and nothing else parses both as the element
+    # of an array and as the field of an object.
+    element = F.try_parse_json(F.concat(F.lit("["), F.col(TEXT), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(TEXT), F.lit("}")))
+    whole = F.when(field.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+    parsed = with_text.select("*", F.inline(F.array(F.struct(whole.alias(VARIANT)))))
     facts = [
         F.schema_of_variant(F.col(VARIANT)).startswith("OBJECT<").alias(IS_OBJECT),
         F.json_object_keys(F.col(TEXT)).alias(KEYS),
@@ -171,9 +176,9 @@ def enum_errors() -> list[Rule]:
 def minimum_errors() -> list[Rule]:
     out = []
     for k, low in MINIMUMS.items():
-        as_dec = F.try_variant_get(F.col(VARIANT), f"$.{k}", "decimal(38,10)")
+        as_dec = F.try_variant_get(F.col(VARIANT), f"$.{k}", "decimal(38,18)")
         as_double = F.try_variant_get(F.col(VARIANT), f"$.{k}", "double")
-        below = F.coalesce(as_dec < F.lit(low), as_double < F.lit(float(low)))
+        below = F.coalesce(as_dec < F.lit(low), F.lit(False)) | (as_double < F.lit(float(low)))
         out.append(_on_object(is_number(k) & below, f"$.{k}", "minimum"))
     return out
 
@@ -316,7 +321,7 @@ def split_valid(messages: DataFrame, check_format: bool = False) -> tuple[DataFr
     parsed = parse_messages(messages).withColumn("_valid", is_valid(check_format))
     valid = parsed.where(F.col("_valid")).drop(*helper_columns(), "_valid")
     rejected = parsed.where(~F.col("_valid")).select(
-        "partition", "offset", F.col(TEXT).alias("event"), all_errors(check_format).alias("errors")
+        "partition", "offset", F.col("value").cast("string").alias("event"), all_errors(check_format).alias("errors")
     )
     return valid, rejected
 

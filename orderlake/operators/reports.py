@@ -137,7 +137,7 @@ def approx_distinct(col: str, lg_k: int) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
-def approx_distinct_buyers_by_seller(fact: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_buyers_by_seller(fact: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per seller: approximate distinct buyers and exact orders."""
     return fact.groupBy("seller_id").agg(
         approx_distinct("buyer_id", lg_k).alias("buyers"), F.count(F.lit(1)).alias("orders")

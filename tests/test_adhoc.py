@@ -40,7 +40,7 @@ def test_results_are_kept_whatever_their_columns(spark, sf_small, scratch_dir):
     got = adhoc.answer_questions(spark, questions, f"{scratch_dir}/results").first()
     assert (got.ok, got.n_rows) == (True, 3)
     kept = spark.read.parquet(f"{scratch_dir}/results/query_id=1")
-    assert kept.columns == ["nothing", "a_2", "a_3", "d"] and kept.count() == 3
+    assert kept.columns == ["column_1", "column_2", "column_3", "column_4"] and kept.count() == 3
 
 
 def test_gold_catalog_lists_columns_in_order(spark, sf_small):
@@ -55,3 +55,11 @@ def test_gold_catalog_lists_columns_in_order(spark, sf_small):
         n = tables[name].count()
         assert mine == [(i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(schema.fields)]
     assert spark.table("dim_seller").count() == tables["dim_seller"].count()
+
+
+def test_only_whole_queries_are_answered(spark, sf_small):
+    adhoc.register_gold(spark, {"fact_orders": gold.fact_orders(silver.build_silver(bronze(spark, sf_small)))})
+    for text in ("fact_orders", "fact_orders JOIN fact_orders", "SELECT 1) a, (SELECT 2"):
+        assert adhoc.query_gold(spark, text).error
+    for text in ("SELECT 1 AS a, 2 AS A", "SELECT 1 AS a, 2 AS a, 3 AS a_2", "SELECT 1 AS `a``b`"):
+        assert adhoc.run_and_count(adhoc.query_gold(spark, text).result) == 1
