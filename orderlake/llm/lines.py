@@ -1,21 +1,28 @@
 """Removal of lines that an earlier line repeats, give or take one word.
 
 Lines emit their deletion neighbourhood as hashed keys: the line without each
-of its words in turn.  Two lines of equal length that differ in one word share
-the key that leaves it out; a line that lacks a word of another equals one of
-the other's keys.  Lines that share a key are compared word by word, and only
-the earliest stays.
-
-Everything is DataFrame expressions.  A key is the exclusive-or of the hashes
-of a line's words, so leaving out a word costs one operation.
+of its words in turn, and the line itself.  Two lines of equal length that
+differ in one word share the key that leaves it out; a line that lacks a word
+of another equals one of the other's keys.  Lines that share a key are compared
+word by word, and only the earliest stays.
+
+Most lines have no such partner, which shows before any neighbourhood is made:
+one edit leaves the first or the last half of a line as it is, so only lines
+that share a half with a different line take part.
+
+Everything is DataFrame expressions.  Texts cross the network once: both joins
+that need them read the same exchange, which holds rows in one packed column so
+that no plan can prune it differently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.storage import saved
+from orderlake.llm.storage import shared_folder
 
 #: Shorter lines stay: one word is too much of them.
 MIN_WORDS = 8
@@ -37,41 +44,59 @@ def one_word_apart(a: Column, b: Column) -> Column:
     )
 
 
-def _combined(hashes: str) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+def _ends(content: Column, n: Column) -> Column:
+    """Hashes of the first and the last words of a line of ``n`` words, half of them or less.
+
+    How many is a power of two, so lines whose lengths differ by one nearly
+    always agree on it; where they don't, the longer one gives both.
+    """
+
+    def half(length: Column) -> Column:
+        return F.greatest(F.lit(MIN_WORDS // 2), F.pow(F.lit(2), F.length(F.bin(F.floor(length / 2))) - 1).cast("int"))
+
+    def pair(words: Column) -> Column:
+        return F.array(*[F.xxhash64(F.call_function("substring_index", content, F.lit(" "), words * side), F.lit(side)) for side in (1, -1)])
+
+    return F.when(half(n) == half(n - 1), pair(half(n))).otherwise(F.concat(pair(half(n)), pair(half(n - 1))))
 
 
 def _near_lines(lines: DataFrame) -> DataFrame:
-    """``id`` of each different line that a different, earlier one is one word apart from.
+    """``id`` of each line that a different, earlier one is one word apart from.
 
-    ``lines`` has one row for each different line: id, first (where it first
-    stands) and content.
+    ``lines`` has id, first (where it first stands) and words; equal rows count once.
     """
-    # One edit leaves the first four or the last four words as they are, so a line that shares neither has no partner.
-    half = MIN_WORDS // 2
-    ends = F.array(*[F.xxhash64(F.substring_index("content", " ", n), F.lit(n)) for n in (half, -half)])
-    edges = lines.select("id", F.explode(ends).alias("edge"))
-    shared = edges.groupBy("edge").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("edge")
-    likely = edges.join(shared, "edge").select("id").distinct()
-    split = saved(lines.join(likely, "id").select("id", "first", F.split("content", " ").alias("words")))
-
-    placed = split.select("id", "first", F.size("words").alias("n"), F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("placed"), F.transform("words", lambda w: F.xxhash64(w)).alias("loose"))
-    summed = placed.withColumns({"all_placed": _combined("placed"), "all_loose": _combined("loose")})
-    without = summed.select("id", "first", "n", "all_placed", "all_loose", F.posexplode(F.arrays_zip("placed", "loose")).alias("place", "word"))
-
-    changed = without.select("id", "first", "n", "place", F.col("all_placed").bitwiseXOR(F.col("word.placed")).alias("key"))
-    earliest = changed.groupBy("key", "n", "place").agg(F.min(F.struct("first", "id")).alias("least"), F.count("*").alias("lines")).where("lines > 1")
-    pairs = changed.join(earliest, ["key", "n", "place"]).select("id", F.col("least.id").alias("other"))
-
-    shorter = without.select("id", "first", (F.col("n") - 1).alias("n"), F.col("all_loose").bitwiseXOR(F.col("word.loose")).alias("key"))
-    whole = summed.select(F.col("id").alias("other"), F.col("first").alias("other_first"), "n", F.col("all_loose").alias("key"))
-    met = shorter.join(whole, ["key", "n"])
-    later = F.col("first") > F.col("other_first")
-    pairs = pairs.union(met.select(F.when(later, F.col("id")).otherwise(F.col("other")), F.when(later, F.col("other")).otherwise(F.col("id"))))
-
-    pairs = pairs.where("id <> other").distinct()
-    known = pairs.join(split.select("id", "words"), "id")
-    known = known.join(split.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+    packed = lines.groupBy("id").agg(F.min(F.array(F.struct("first", "words"))).alias("packed"))
+    lines = packed.select("id", F.inline(F.transform("packed", lambda x: F.struct(x["first"].alias("first"), x["words"].alias("words")))))
+
+    # The exclusive-or of the hashes of all words, each with its place, stands for a line.
+    # Without one of them, the words after it move up by a place.
+    spread = lines.select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    hashes = spread.select("id", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    line = Window.partitionBy("id").orderBy("i")
+    every, before, after = (line.rowsBetween(a, b) for a, b in ((Window.unboundedPreceding, Window.unboundedFollowing), (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
+    nothing = F.lit(0).cast("long")
+    summed = hashes.select(
+        "id", "n", "i", F.bit_xor("here").over(every).alias("whole"),
+        F.coalesce(F.bit_xor("here").over(before), nothing).bitwiseXOR(F.coalesce(F.bit_xor("moved").over(after), nothing)).alias("rest"),
+    )
+    whole = F.struct(F.col("whole").alias("key"), F.lit(-1).alias("gap"))
+    gap = F.struct(F.col("rest").alias("key"), F.col("i").alias("gap"))
+    variants = summed.select("id", "n", F.inline(F.when(F.col("i") == 0, F.array(gap, whole)).otherwise(F.array(gap))))
+    common = variants.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("key")
+    met = variants.join(common, "key").join(lines.select("id", "first"), "id")
+
+    # Lines of equal length have to lack the word at the same place; otherwise one lacks a word and the other is whole.
+    def role(gap: Column, n: Column) -> Column:
+        return F.struct(gap.alias("gap"), n.alias("n"))
+
+    own, shorter = role(F.col("gap"), F.col("n")), role(F.lit(-1), F.col("n") - 1)
+    changed, shortened = F.struct(own.alias("own"), own.alias("sought")), F.struct(role(F.lit(-2), F.col("n")).alias("own"), shorter.alias("sought"))
+    lacking = met.where("gap >= 0").select("id", "first", "key", F.explode(F.array(changed, shortened)).alias("role"))
+    complete = met.where("gap = -1").select("id", "first", "key", F.struct(own.alias("own"), role(F.lit(-2), F.col("n") + 1).alias("sought")).alias("role"))
+    roles = lacking.union(complete).select("id", "first", "key", "role.*")
+    earliest = roles.groupBy("key", F.col("own").alias("sought")).agg(F.min(F.struct("first", "id")).alias("least"))
+    pairs = roles.join(earliest, ["key", "sought"]).where(F.col("least.first") < F.col("first")).select("id", F.col("least.id").alias("other")).distinct()
+    known = pairs.join(lines.select("id", "words"), "id").join(lines.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
     return known.where(one_word_apart(F.col("words"), F.col("other_words"))).select("id").distinct()
 
 
@@ -85,19 +110,35 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     first; rows that share an id are ordered by a hash of their text, and equal
     rows keep the same lines.  Other columns are kept as they are.
     """
-    named = docs.select(F.struct(*docs.columns).alias("row"), F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version")).alias("key"))
-    lines = named.select("key", F.posexplode(F.split("row.text", "\n")).alias("line", "content"))
-    lines = lines.where(F.length("content") - F.length(F.replace("content", F.lit(" "))) >= MIN_WORDS - 1)
-    places = lines.select(F.xxhash64("content").alias("id"), F.struct("key", "line").alias("place"), "content")
-    different = places.groupBy("id").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("content").alias("content"))
-    near = _near_lines(different.select("id", "first", "content")).withColumn("near", F.lit(True))
-    repeated = different.select("id", "first", "last").join(near, "id", "left").where("near or first < last")
-    gone = places.select("id", "place").join(repeated, "id").where("near or place > first")
+    spark = docs.sparkSession
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version")).alias("key")
+    lines = docs.select(key, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = lines.withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1).where(F.col("n") >= MIN_WORDS)
+    folder = f"{shared_folder(spark)}/lines-{uuid.uuid4().hex}"
+    lines.select("key", "line", F.xxhash64("content").alias("id"), _ends(F.col("content"), F.col("n")).alias("ends")).write.parquet(folder)
+    places = spark.read.parquet(folder)
+
+    ends = places.select("id", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("end")
+    likely = ends.join(shared, "end").select("id").distinct()
+    places = places.select("id", F.struct("key", "line").alias("place"))
+    different = places.groupBy("id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+
+    # The texts, by key.  Reading the packed row through a function keeps both readers' exchanges equal.
+    packed = docs.select(key, F.array(F.struct(*docs.columns)).alias("row"))
+    wanted = different.join(likely, "id").groupBy("first.key").agg(F.collect_list(F.struct("id", "first", "last")).alias("wanted"))
+    found = packed.join(wanted, "key")
+    found = found.select("wanted", F.explode(F.transform("row", lambda r: F.split(r["text"], "\n"))).alias("lines"))
+    found = found.select(F.inline(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["first"].alias("first"), F.split(F.get("lines", w["first"]["line"]), " ").alias("words")))))
+    near = _near_lines(found).withColumn("near", F.lit(True))
+
+    repeated = different.join(near, "id", "left").where("near or first < last").select("id", "first", "near")
+    gone = places.join(repeated, "id").where("near or place > first")
     gone = gone.groupBy("place.key").agg(F.collect_set("place.line").alias("gone"))
-
-    marked = named.join(gone.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of")), "left")
-    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    marked = packed.join(gone, "key", "left").select("gone", F.inline(F.transform("row", lambda r: F.struct(r.alias("row"), F.split(r["text"], "\n").alias("lines")))))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
     return marked.select(
-        *[F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
-        F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        *[F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )

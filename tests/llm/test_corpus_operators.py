@@ -159,6 +159,8 @@ def test_repeated_lines(spark):
             if len(found) >= 8:
                 seen.append(found)
         assert rows[i] == (None if text is None else "\n".join(kept))
+    twice = lines.remove_repeated_lines(table(spark, texts).union(table(spark, texts))).collect()
+    assert len(twice) == 2 * len(texts) and all(rows[r.doc_id] == r.text for r in twice)
 
 
 def test_search_scores(spark, texts):
