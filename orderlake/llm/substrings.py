@@ -88,6 +88,11 @@ def symbols(names: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return names, text, low, high
 
 
+def in_text(names: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Names that also tell texts apart."""
+    return mixed(names + ODD * text.astype(np.uint64))
+
+
 def window_sums(names: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Two sums of each window of ``length`` words that depend on the words and their order, not on the place."""
     out, n = [], len(names)
@@ -127,29 +132,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for rows, _, _, names, ends in parse(batches):
             found, text, low, high = symbols(names, ends)
             shared = rows.column("shared")
+            owner = np.repeat(np.arange(len(rows)), shared.value_lengths().fill_null(0).to_numpy())
+            known = np.isin(in_text(found, text), in_text(shared.flatten().to_numpy().view(np.uint64), owner))
             closed = np.zeros(len(names) + 1, np.int64)
-            known = np.zeros(len(found), bool)
-            sizes = shared.value_lengths().fill_null(0).to_numpy()
-            spans = np.searchsorted(text, np.arange(len(rows) + 1))
-            flat, at = shared.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
-            for i in np.flatnonzero(sizes):
-                a, b = spans[i], spans[i + 1]
-                known[a:b] = np.isin(found[a:b].view(np.int64), flat[at[i]:at[i + 1]])
             alone = (high - low <= window) & ~known
             np.add.at(closed, np.maximum(high[alone] - window, 0), 1)  # windows that start from there to `low` hold it
             np.add.at(closed, low[alone] + 1, -1)
-            free = np.cumsum(closed[:-1]) == 0
             copied = rows.column("copied").fill_null(False).to_numpy(zero_copy_only=False)
             unnamed = rows.column("doc_id").is_null().to_numpy(zero_copy_only=False)
-            for i in np.flatnonzero((np.diff(ends) >= window) & ~copied & ~unnamed):
-                starts = np.flatnonzero(free[ends[i]:ends[i + 1] - window + 1])
-                if len(starts):
-                    one, two = window_sums(names[ends[i]:ends[i + 1]], window)
-                    n = len(starts)
-                    yield pa.RecordBatch.from_pydict({
-                        "one": one[starts], "two": two[starts], "doc_id": np.full(n, rows.column("doc_id")[i].as_py()),
-                        "version": np.full(n, rows.column("version")[i].as_py()), "start": starts,
-                    })
+            last = np.where(copied | unnamed, -1, ends[1:] - window)
+            free = (np.cumsum(closed[:-1]) == 0) & (np.arange(len(names)) <= np.repeat(last, np.diff(ends)))
+            starts = np.flatnonzero(free)
+            if len(starts):
+                one, two = window_sums(names, window)
+                text = np.searchsorted(ends, starts, "right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "one": one[starts], "two": two[starts], "doc_id": rows.column("doc_id").take(pa.array(text)),
+                    "version": rows.column("version").take(pa.array(text)), "start": starts - ends[text],
+                })
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
