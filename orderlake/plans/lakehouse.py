@@ -55,19 +55,23 @@ def dedup_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver_tables(spark: SparkSession, bronze_df: DataFrame, out_dir: str, partitioned: bool = True) -> dict:
     """Write Silver flat (``orders``) and, with ``partitioned``, by (order_date, category).
 
-    Returns the row counts the job reports: Bronze, deduplicated, Silver and BAD.
+    Folder names can't tell an empty category from a missing one, so the
+    partitioned copy's folders are named by ``category_key`` and its files
+    keep ``category`` itself.  Returns the row counts the job reports: Bronze, deduplicated, Silver and BAD.
     """
     silver_df = silver.build_silver(bronze_df)
     flat = f"{out_dir}/orders"
     write_snapshot(silver_df, flat)
     written = spark.read.schema(SILVER_SCHEMA).parquet(flat)
     if partitioned:
-        write_partitioned(written, f"{out_dir}/partitioned", ["order_date", "category"], ["order_id"])
-    stats = reports.dedup_stats(bronze_df).first().asDict()
+        keyed = written.withColumn("category_key", F.col("category"))
+        write_partitioned(keyed, f"{out_dir}/partitioned", ["order_date", "category_key"], ["order_id"])
+    raw = bronze_df.agg(F.count(F.lit(1)).alias("bronze_rows"), F.count_if(F.col("order_id").isNull()).alias("no_id")).first()
     layer = written.agg(
         F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("dq_flag") == "BAD").alias("bad_rows")
     ).first()
-    stats.update(layer.asDict())
+    # Silver has one row for each order id; rows without one count as one more.
+    stats = {"bronze_rows": raw.bronze_rows, "deduped_rows": layer.silver_rows + (raw.no_id > 0), **layer.asDict()}
     log.info(
         "silver: bronze=%s deduplicated=%s silver=%s bad=%s",
         stats["bronze_rows"], stats["deduped_rows"], stats["silver_rows"], stats["bad_rows"],
@@ -121,7 +125,7 @@ def gold_counts(tables: dict) -> DataFrame:
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, then the four Gold tables from its flat snapshot; report their figures."""
     out = lake_path(spark, "build_gold", table_path(data_dir, "bronze_orders"))
-    s = build_silver_tables(spark, bronze(spark, data_dir), f"{out}/silver")
+    s = build_silver_tables(spark, bronze(spark, data_dir), f"{out}/silver", partitioned=False)
     tables = read_gold(spark, build_gold_tables(spark, s["flat"], f"{out}/gold"))
     return spark.createDataFrame([tuple(gold_counts(tables).first())], GOLD_REPORT_SCHEMA)
 

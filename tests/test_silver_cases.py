@@ -286,3 +286,17 @@ def test_rebuild_moves_an_order_and_drops_emptied_partitions(spark, scratch_dir)
     part = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/partitioned").collect()
     assert [(r.order_id, str(r.order_date)) for r in part] == [("m1", "2026-04-15")]
     assert not glob.glob(f"{scratch_dir}/partitioned/order_date=2026-04-13")
+
+
+def test_partitioned_copy_keeps_empty_and_missing_categories_and_counts_match(spark, scratch_dir):
+    from orderlake.operators.reports import dedup_stats
+    from orderlake.plans.lakehouse import build_silver_tables
+    from orderlake.schemas import SILVER_SCHEMA
+
+    rows = [row(order_id="e", category=""), row(order_id="n", category=None), row(order_id="b", category="Books"), row(order_id="b", category="Books"), row(order_id=None), row(order_id=None)]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    stats = build_silver_tables(spark, bronze, scratch_dir)
+    flat, parted = ({r.order_id: r.category for r in spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch_dir}/{name}").collect()} for name in ("orders", "partitioned"))
+    assert flat == parted and parted["e"] == "" and parted["b"] == "Books"
+    counted = dedup_stats(bronze).first()
+    assert (stats["bronze_rows"], stats["deduped_rows"]) == (counted.bronze_rows, counted.deduped_rows) == (6, 4)
