@@ -1,6 +1,7 @@
-"""Removal of lines that an earlier line repeats, give or take one word.
+"""Removal of lines that an earlier line repeats, long ones give or take one word.
 
-Lines emit their deletion neighbourhood as hashed keys: the line without each
+Exact copies are found by a hash of the line, whatever its length.  Beyond
+that, long lines emit their deletion neighbourhood as hashed keys: the line without each
 of its words in turn, and the line itself.  Two lines of equal length that
 differ in one word share the key that leaves it out; a line that lacks a word
 of another equals one of the other's keys.  Lines that share a key are compared
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.storage import shared_folder
 
-#: Shorter lines stay: one word is too much of them.
+#: Shorter lines only go as exact copies: one word is too much of them.
 MIN_WORDS = 8
 
 
@@ -103,9 +104,10 @@ def _near_lines(lines: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and n_lines and n_removed.
 
-    A line of ``MIN_WORDS`` words or more (parted by single spaces) goes if an
-    earlier one, by doc_id and place, is equal or one word apart, whether that
-    one stays or not.  Shorter lines always stay.  A null text stays null and
+    A line goes if an earlier one, by doc_id and place, is equal, whether that
+    one stays or not.  Among lines of ``MIN_WORDS`` words or more (parted by
+    single spaces) it also goes if an earlier one is one word apart.  Lines
+    without a visible character always stay.  A null text stays null and
     has no lines; a text that loses all lines is empty.  A null doc_id comes
     first; rows that share an id are ordered by a hash of their text, and equal
     rows keep the same lines.  Other columns are kept as they are.
@@ -113,9 +115,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version")).alias("key")
     lines = docs.select(key, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1).where(F.col("n") >= MIN_WORDS)
+    lines = lines.where(F.col("content").rlike(r"[^ \t-\r]")).withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1)
     folder = f"{shared_folder(spark)}/lines-{uuid.uuid4().hex}"
-    lines.select("key", "line", F.xxhash64("content").alias("id"), _ends(F.col("content"), F.col("n")).alias("ends")).write.parquet(folder)
+    lines.select("key", "line", F.xxhash64("content").alias("id"), F.when(F.col("n") >= MIN_WORDS, _ends(F.col("content"), F.col("n"))).alias("ends")).write.parquet(folder)
     places = spark.read.parquet(folder)
 
     ends = places.select("id", F.explode("ends").alias("end"))

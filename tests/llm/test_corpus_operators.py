@@ -148,16 +148,16 @@ def test_repeated_lines(spark):
             line[at:at + (kind > 0)] = ["z"] if kind < 2 else []
         return " ".join(line)
 
-    texts = [None, "", *("\n".join(edited() for _ in range(4)) for _ in range(40))]
+    short = ["All rights reserved.", "漢字かな交じり文", "a\tb\tc", "", " \t"]
+    texts = [None, "", *("\n".join([*(edited() for _ in range(4)), draw.choice(short)]) for _ in range(40))]
     seen, rows = [], {r.doc_id: r.text for r in lines.remove_repeated_lines(table(spark, texts)).collect()}
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
             found = line.split(" ")
-            if len(found) < 8 or not any(near(found, other) for other in seen):
+            if not line.strip() or not any(found == other or min(len(found), len(other)) >= 8 and near(found, other) for other in seen):
                 kept.append(line)
-            if len(found) >= 8:
-                seen.append(found)
+            seen.append(found)
         assert rows[i] == (None if text is None else "\n".join(kept))
     twice = lines.remove_repeated_lines(table(spark, texts).union(table(spark, texts))).collect()
     assert len(twice) == 2 * len(texts) and all(rows[r.doc_id] == r.text for r in twice)
