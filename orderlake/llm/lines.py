@@ -29,6 +29,11 @@ from orderlake.llm.storage import shared_folder
 MIN_WORDS = 8
 
 
+def _plain(line: Column) -> Column:
+    """The words of a line, parted by single spaces; white space around them is none of them."""
+    return F.trim(F.regexp_replace(line, r"[ \t-\r]{2,}|[\t-\r]", " "))
+
+
 def _without_one(long: Column, short: Column) -> Column:
     """Whether ``short`` is ``long`` without one of its words."""
     return F.exists(F.sequence(F.lit(1), F.size(long)), lambda i: F.concat(F.slice(long, 1, i - 1), F.slice(long, i + 1, F.size(long))) == short)
@@ -105,9 +110,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and n_lines and n_removed.
 
     A line goes if an earlier one, by doc_id and place, is equal, whether that
-    one stays or not.  Among lines of ``MIN_WORDS`` words or more (parted by
-    single spaces) it also goes if an earlier one is one word apart.  Lines
-    without a visible character always stay.  A null text stays null and
+    one stays or not.  Among lines of ``MIN_WORDS`` words or more it also goes
+    if an earlier one has the same words or is one word apart; indentation and
+    other white space between words does not count there.  Lines without a
+    visible character always stay.  A null text stays null and
     has no lines; a text that loses all lines is empty.  A null doc_id comes
     first; rows that share an id are ordered by a hash of their text, and equal
     rows keep the same lines.  Other columns are kept as they are.
@@ -115,9 +121,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("version")).alias("key")
     lines = docs.select(key, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.where(F.col("content").rlike(r"[^ \t-\r]")).withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1)
+    lines = lines.where(F.col("content").rlike(r"[^ \t-\r]")).withColumn("plain", _plain(F.col("content")))
+    lines = lines.withColumn("n", F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1)
     folder = f"{shared_folder(spark)}/lines-{uuid.uuid4().hex}"
-    lines.select("key", "line", F.xxhash64("content").alias("id"), F.when(F.col("n") >= MIN_WORDS, _ends(F.col("content"), F.col("n"))).alias("ends")).write.parquet(folder)
+    lines.select("key", "line", F.xxhash64("content").alias("id"), F.when(F.col("n") >= MIN_WORDS, _ends(F.col("plain"), F.col("n"))).alias("ends")).write.parquet(folder)
     places = spark.read.parquet(folder)
 
     ends = places.select("id", F.explode("ends").alias("end"))
@@ -131,7 +138,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = different.join(likely, "id").groupBy("first.key").agg(F.collect_list(F.struct("id", "first", "last")).alias("wanted"))
     found = packed.join(wanted, "key")
     found = found.select("wanted", F.explode(F.transform("row", lambda r: F.split(r["text"], "\n"))).alias("lines"))
-    found = found.select(F.inline(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["first"].alias("first"), F.split(F.get("lines", w["first"]["line"]), " ").alias("words")))))
+    found = found.select(F.inline(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["first"].alias("first"), F.split(_plain(F.get("lines", w["first"]["line"])), " ").alias("words")))))
     near = _near_lines(found).withColumn("near", F.lit(True))
 
     repeated = different.join(near, "id", "left").where("near or first < last").select("id", "first", "near")

@@ -146,7 +146,7 @@ def test_repeated_lines(spark):
         for _ in range(draw.randrange(3)):
             at, kind = draw.randrange(len(line)), draw.randrange(3)
             line[at:at + (kind > 0)] = ["z"] if kind < 2 else []
-        return " ".join(line)
+        return draw.choice(["", "", " " * 8, "\t"]) + draw.choice([" ", " ", "  "]).join(line)
 
     short = ["All rights reserved.", "漢字かな交じり文", "a\tb\tc", "", " \t"]
     texts = [None, "", *("\n".join([*(edited() for _ in range(4)), draw.choice(short)]) for _ in range(40))]
@@ -154,15 +154,20 @@ def test_repeated_lines(spark):
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            found = line.split(" ")
-            if not line.strip() or not any(found == other or min(len(found), len(other)) >= 8 and near(found, other) for other in seen):
+            found = line.split()
+            if not found or not any(line == other or min(len(found), len(words)) >= 8 and near(found, words) for other, words in seen):
                 kept.append(line)
-            seen.append(found)
+            seen.append((line, found))
         assert rows[i] == (None if text is None else "\n".join(kept))
     twice = lines.remove_repeated_lines(table(spark, texts).union(table(spark, texts))).collect()
     assert len(twice) == 2 * len(texts) and all(rows[r.doc_id] == r.text for r in twice)
 
 
+def test_indentation_is_no_word(spark):
+    texts = [" " * 8 + "alpha", " " * 8 + "beta", "a  b  c  1  2", "a  b  c  1  3"]
+    assert {r.text for r in lines.remove_repeated_lines(table(spark, texts)).collect()} == set(texts)
+
+
 def test_search_scores(spark, texts):
     counts = [Counter(WORD.findall((t or "").lower())) for t in texts]
     docs, mean = Counter(w for c in counts for w in c), sum(c.total() for c in counts) / len(counts)
