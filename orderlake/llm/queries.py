@@ -77,9 +77,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove passages of 50 words and more that an earlier document has; a digest of the words left."""
+    """Remove passages of 50 words and more that an earlier document has; a digest of the words left, joined by spaces."""
     kept = substrings.remove_repeated_passages(documents(spark, data_dir))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    joined = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(joined.cast("binary"), 256).alias("kept_sha256"))
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ windows; the rest are verified by their whole word sequence.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.pieces import CLASSES, SPACE, different_pieces, text_batches
 from orderlake.llm.storage import saved
 
+WORD = re.compile(rb"[^ \t-\r]+")
 ROUNDS = 7
 FAR = 1 << 40  # the context of a symbol whose name a text's border settled
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -104,12 +106,30 @@ def window_sums(names: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return tuple(out)
 
 
+def without_words(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the words that ``gone`` marks; all else stays as it is.
+
+    Of the white space before and after a removed passage one stays: the one with more line breaks.
+    """
+    starts, ends = np.array([word.span() for word in WORD.finditer(text)]).T.tolist()
+    borders = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    parts, at = [], 0
+    for first, after in zip(borders[::2], borders[1::2]):
+        left = ends[first - 1] if first else 0
+        until = starts[after] if after < len(starts) else len(text)
+        before, behind = text[left:starts[first]], text[ends[after - 1]:until]
+        parts += text[at:left], before if not first or before.count(b"\n") > behind.count(b"\n") else behind
+        at = until
+    return b"".join([*parts, text[at:]])
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``docs`` with the words left in ``text``, joined by spaces, and n_words and n_removed.
+    """``docs`` with ``text`` rid of repeated passages, and n_words and n_removed.
 
     A word goes if it lies in a window of ``window`` words that a document with
     a smaller ``doc_id`` has as well.  Windows are judged on the input, so the
-    order of removal does not matter.  Null texts have no words; rows without
+    order of removal does not matter.  White space between the words left stays,
+    and a text that loses none is unchanged.  Null texts have no words; rows without
     ``doc_id`` keep all their words and remove none elsewhere; rows that share
     an id are not earlier than each other.  Other columns are kept as they are.
     """
@@ -154,19 +174,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
             raw, ends, starts, out = data.tobytes(), offsets.tolist(), rows.column("starts"), []
-            copied = rows.column("copied").to_pylist()
+            copied, given = rows.column("copied").to_pylist(), rows.column("text").is_valid().to_pylist()
             for i, (a, b) in enumerate(zip(ends, ends[1:])):
-                found = raw[a:b].split()
-                gone = np.zeros(len(found) + 1, np.int64)
+                text = raw[a:b]
+                n = len(text.split())
+                covers = np.zeros(n + 1, np.int64)
                 if starts[i].is_valid:
                     first = starts[i].values.to_numpy()
-                    np.add.at(gone, first, 1)
-                    np.add.at(gone, first + window, -1)
-                stays = np.cumsum(gone[:-1]) == 0
-                if copied[i] and len(found) >= window:
-                    stays[:] = False
-                kept = found if stays.all() else [found[k] for k in np.flatnonzero(stays)]
-                out.append((len(found), len(found) - len(kept), b" ".join(kept)))
+                    np.add.at(covers, first, 1)
+                    np.add.at(covers, first + window, -1)
+                gone = np.cumsum(covers[:-1]) > 0
+                if copied[i] and n >= window:
+                    gone[:] = True
+                removed = int(gone.sum())
+                out.append((n, removed, (without_words(text, gone) if removed else text) if given[i] else None))
             n, removed, text = zip(*out)
             yield pa.RecordBatch.from_pydict({"rest": rows.column("rest"), "n_words": n, "n_removed": removed, "kept": pa.array(text, pa.binary()).cast(pa.string())})
 

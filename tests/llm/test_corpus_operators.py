@@ -126,10 +126,18 @@ def test_repeated_passages(spark, texts):
     for i, found in enumerate(split):
         gone = {k + n for k in range(len(found) - 49) if first[tuple(found[k:k + 50])] < i for n in range(50)}
         assert (rows[i].n_words, rows[i].n_removed) == (len(found), len(gone))
-        assert rows[i].text == " ".join(w for k, w in enumerate(found) if k not in gone)
+        assert WORD.findall(rows[i].text or "") == [w for k, w in enumerate(found) if k not in gone]
+        assert gone or rows[i].text == texts[i]
     assert sum(r.n_removed for r in rows.values()) > 500 and rows[0].version == "clash"
 
 
+def test_layout_around_a_removed_passage_stays(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [passage, f"Title\n\n    one  two {passage}\n\tthree\n", f"{passage} end", f"a\n{passage} b {passage}"]
+    rows = {r.doc_id: r.text for r in substrings.remove_repeated_passages(table(spark, texts)).collect()}
+    assert rows == {0: passage, 1: "Title\n\n    one  two\n\tthree\n", 2: "end", 3: "a\nb"}
+
+
 def near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
