@@ -1,11 +1,12 @@
-"""Quality rules whose cutoffs keep false rejections rare, by test on labelled documents.
-
-Each rule rejects a document when a ratio is above a cutoff.  For every
-stratum (language) and rule the cutoff is the lowest one for which an exact
-binomial test shows that at most the allowed share of good documents lies
-above it.  Cutoffs are tested from the highest down and the search stops at
-the first failure, so nested cutoffs need no correction; strata and rules
-share the error probability between them.
+"""A quality rule whose cutoffs keep false rejections rare, by test on labelled documents.
+
+Symbols and repeated lines add up to one noise score, and a document is
+rejected when it is above a cutoff.  For every stratum (language) the cutoff is
+the lowest one for which an exact binomial test shows that at most the allowed
+share of good documents lies above it.  Cutoffs are tested from the highest
+down and the search stops at the first failure, so nested cutoffs need no
+correction; strata share the error probability between them.  One score needs
+about half the labels that a rule for each ratio would.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from orderlake.llm.storage import saved
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS, MAX_REPEATED = 50, 0.5
-TOP = 1000  # ratios count in thousandths, up to one
-RULES = ("symbols", "repeated_lines")
+TOP = 1000  # scores count in thousandths, up to one
+WORD_CHARS, LINE_WORDS = 5, 10  # of a usual word and line, to add up symbols and lines by the word
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -79,13 +80,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
 
 
-def rule_scores() -> dict[str, Column]:
-    """Each rule's ratio in thousandths, from 0 to ``TOP``."""
-    ratios = {
-        "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "repeated_lines": F.col("n_dup_lines") * 10 / F.greatest("n_words", F.lit(1)),
-    }
-    return {rule: F.least(F.floor(ratios[rule] * TOP), F.lit(TOP)).cast("int") for rule in RULES}
+def noise_score() -> Column:
+    """The share of noise in thousandths, from 0 to ``TOP``: symbols and words of repeated lines for each word, as x / (1 + x)."""
+    symbols = F.col("n_symbols") * WORD_CHARS / F.greatest("word_chars", F.lit(1))
+    noise = symbols + F.col("n_dup_lines") * LINE_WORDS / F.greatest("n_words", F.lit(1))
+    return F.floor(noise / (noise + 1) * TOP).cast("int")
 
 
 def at_most_chance(count: int, trials: int, rate: float) -> float:
@@ -110,34 +109,32 @@ def lowest_cutoff(good: dict[int, int], bad: dict[int, int], allowed: float, err
     return min((score - 1 for score in bad if score > cutoff), default=TOP)
 
 
-def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> dict[tuple[str | None, str], int]:
-    """A cutoff for every (stratum, rule) seen among labelled good documents.
+def controlled_cutoffs(statistics: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> dict[str | None, int]:
+    """A cutoff for every stratum seen among labelled documents.
 
     With probability 1 - ``error``, no stratum loses more than ``allowed`` of
-    its good documents to all rules together.  All labels count; repeated
+    its good documents to its cutoff.  All labels count; repeated
     labels of a document count once (the worse one), null labels not at all.
     """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     judged = statistics.where(~base_failed()).join(marks, "doc_id")
-    scores = F.explode(F.create_map(*[x for rule, score in rule_scores().items() for x in (F.lit(rule), score)])).alias("rule", "score")
     counts = defaultdict(lambda: ({}, {}))
-    for row in judged.select("lang", "quality", scores).groupBy("lang", "rule", "quality", "score").count().toLocalIterator():
-        counts[row.lang, row.rule][row.quality][row.score] = row["count"]
-    return {key: lowest_cutoff(good, bad, allowed / len(RULES), error / len(counts)) for key, (bad, good) in counts.items()}
+    for row in judged.groupBy("lang", "quality", noise_score().alias("score")).count().toLocalIterator():
+        counts[row.lang][row.quality][row.score] = row["count"]
+    return {lang: lowest_cutoff(good, bad, allowed, error / len(counts)) for lang, (bad, good) in counts.items()}
 
 
-def kept_by(cutoffs: dict[tuple[str | None, str], int]) -> Column:
+def kept_by(cutoffs: dict[str | None, int]) -> Column:
     """Whether neither the base rules nor the cutoffs reject a row of statistics."""
-    scores = rule_scores()
-    above = (F.col("lang").eqNullSafe(lang) & (scores[rule] > cutoff) for (lang, rule), cutoff in cutoffs.items() if cutoff < TOP)
+    above = (F.col("lang").eqNullSafe(lang) & (noise_score() > cutoff) for lang, cutoff in cutoffs.items() if cutoff < TOP)
     return ~base_failed() & ~reduce(or_, above, F.lit(False))
 
 
 def judge(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
     """The counts of every document with ``base_failed`` and ``kept``.
 
-    A stratum without labelled good documents is judged by the base rules
-    alone.  Repeated and null ids keep their rows; other columns are not read.
+    A stratum with too few labelled good documents to prove a cutoff is judged
+    by the base rules alone.  Repeated and null ids keep their rows; other columns are not read.
     """
     statistics = saved(word_statistics(docs.select("doc_id", "text", "lang")))
     cutoffs = controlled_cutoffs(statistics, labels, allowed, error)

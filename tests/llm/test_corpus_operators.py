@@ -199,6 +199,15 @@ def test_quality_counts_and_cutoffs(spark, texts):
     assert quality.lowest_cutoff({0: 100}, {900: 50}, 0.01, 0.05) == quality.TOP  # too few labels to prove anything
 
 
+def test_three_hundred_good_labels_prove_a_cutoff(spark):
+    plain = " ".join(f"w{i}" for i in range(60))
+    repeated = "same line\n" * 2 + plain
+    texts = [plain] * 299 + [repeated] + [plain + " ##########" * 2] * 20  # made-up junk
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(320)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.judge(docs, labels).where("kept").collect()} == set(range(300))
+
+
 def test_language_and_toxicity_learn(spark):
     draw = random.Random(2)
 
