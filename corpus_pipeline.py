@@ -34,10 +34,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each SimHash group: the one with the least id, null ids last.
+
+    Among documents that share this id the least hash of the text decides, then the least row.
+    """
+    version = F.xxhash64("text").alias("version")
+    key = F.struct("doc_id", "version").alias("key")
+    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text", version)).select("root", key)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")).select("key")
+    rows = docs.select(F.struct("doc_id", version).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, "key", "left_semi").groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

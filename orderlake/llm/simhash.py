@@ -46,15 +46,20 @@ def simhash(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """doc_id and ``bits``, the SimHash as a signed integer; 0 for a text without words or a null."""
+    """doc_id and ``bits``, the SimHash as a signed integer; 0 for a text without words or a null.
+
+    A column ``version``, if there is one, is kept to tell rows with one id apart.
+    """
+    kept = [c for c in docs.columns if c in ("doc_id", "version")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
             raw, ends = data.tobytes(), offsets.tolist()
             bits = [simhash(raw[a:b], shingle_words) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "bits": pa.array(bits, pa.int64())})
+            yield pa.RecordBatch.from_pydict({**{c: rows.column(c) for c in kept}, "bits": pa.array(bits, pa.int64())})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    schema = ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept), "bits long"])
+    return docs.select(*kept, "text").mapInArrow(run, schema)
 
 
 def _nearest_codewords() -> np.ndarray:
@@ -151,7 +156,10 @@ def close_links(values: DataFrame, max_distance: int = MAX_DISTANCE, hot_homes:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per row of ``docs``: doc_id, bits, and component_id, the least doc_id linked to it directly or through others.
+    """Per row of ``docs``: doc_id, version if given, bits, component_id and root.
+
+    ``component_id`` is the least doc_id linked to the row directly or through
+    others; ``root`` names the group also where ids are repeated or null.
 
     Texts without words (null, empty, white space) share fingerprint 0 and so
     one group with whatever is close to it.  Equal fingerprints are compared
@@ -162,4 +170,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     groups = connected_components(saved(close_links(values.select("bits"), max_distance)))
     named = values.join(groups, values.bits == groups.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(named.join(least, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    return marked.join(named.join(least, "root").select("bits", "component_id", "root"), "bits").select(*marked.columns, "component_id", "root")

@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlake.llm import bpe, language, lines, packing, quality, search, simhash, substrings, token_files, toxicity
 from orderlake.llm.elias_fano import EliasFano
 
@@ -87,6 +88,14 @@ def test_packing_places_every_id_once(spark, texts):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and int(ends[-1]).bit_count() == 1 and ends[-1] <= 256
 
 
+def test_one_of_each_near_duplicate_group_stays(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(1, a, "x"), (1, a, "y"), (1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, c, "x"), (None, b, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, a, "x"), (2, b, "x"), (None, c, "x")]
+
+
 def test_close_fingerprints_are_linked(spark):
     draw, values = random.Random(1), set()
     for _ in range(30):
