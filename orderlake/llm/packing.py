@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from orderlake.llm.pieces import piece_starts, text_batches, tokenizer_ids, with_end_id
+from orderlake.llm.pieces import different_pieces, piece_starts, text_batches, tokenizer_ids, with_end_id
 
 DIMENSIONS, LEVELS, HASH_BITS = 4, 12, 14
 
@@ -27,16 +28,13 @@ def word_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A vector of length 1 for each text: its hashed word counts under a fixed random projection."""
     projection = np.random.default_rng(7).standard_normal((1 << HASH_BITS, DIMENSIONS)).astype(np.float32)
     starts = piece_starts(data, offsets)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.ndarray(len(data), "<u8", padded, strides=(1,))[starts]  # the first eight bytes
-    lengths = np.minimum(np.diff(np.append(starts, len(data))), 8).astype(np.uint64)
-    words &= ~np.uint64(0) >> (np.uint64(64) - 8 * lengths)
-    hashed = (words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
+    codes, different = different_pieces(data, starts)
+    hashed = np.fromiter((xxhash.xxh64_intdigest(word.lstrip()) >> 64 - HASH_BITS for word in different.to_pylist()), np.int64, len(different))
     vectors = np.zeros((len(offsets) - 1, DIMENSIONS), np.float32)
     first = np.searchsorted(starts, offsets[:-1])
     filled = np.diff(offsets) > 0
     if filled.any():
-        vectors[filled] = np.add.reduceat(projection[hashed], first[filled])
+        vectors[filled] = np.add.reduceat(projection[hashed[codes]], first[filled])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 

@@ -88,6 +88,12 @@ def test_packing_places_every_id_once(spark, texts):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and int(ends[-1]).bit_count() == 1 and ends[-1] <= 256
 
 
+def test_packing_tells_long_words_apart():
+    texts = [b"transmission", b"transmitters", b" transmission"]
+    one, other, led = packing.word_vectors(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert not np.allclose(one, other) and np.allclose(one, led)
+
+
 def test_one_of_each_near_duplicate_group_stays(spark):
     a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
     rows = [(1, a, "x"), (1, a, "y"), (1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, c, "x"), (None, b, "x")]
