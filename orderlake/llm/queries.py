@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, language, lines, packing, quality, search, simhash, substrings, token_files, toxicity
+from orderlake.llm import (
+    alignment, bpe, language, lines, packing, passage_quality, quality, search, simhash, substrings, term_search, token_files, toxicity,
+)
 from orderlake.llm.storage import shared_folder
 
 
@@ -92,3 +94,21 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for every document whose id is divisible by 20."""
     docs = documents(spark, data_dir)
     return search.top_documents(docs.where("doc_id % 20 = 0"), docs)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document by its passages, from a model that learns from four fifths of the labels."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = passage_quality.score(docs, passage_quality.train(docs, labels.where(~held_out(5, 0))))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to see where the corpus gives its answers away."""
+    return term_search.top_documents(spark.read.parquet(f"{data_dir}/benchmark.parquet"), documents(spark, data_dir))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, to carry one model's tokens over to the other."""
+    paths = (vocabulary(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(documents(spark, data_dir), *paths)
