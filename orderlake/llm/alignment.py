@@ -12,9 +12,11 @@ space, so a text falls apart there, and every different stretch is aligned once.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     cuts, open_ = [], [(0, len(a), 0, len(b))] if a else []
     while open_:
         a0, a1, b0, b1 = open_.pop()
+        if a1 - a0 == 1 or b1 - b0 == 1:
+            cuts.append((a1, b1))
+            continue
         middle = (a0 + a1 - 1) // 2
         for step in range(a1 - a0):  # the middle, then its neighbours on both sides by turns
             i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
@@ -56,7 +61,7 @@ def byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns stretches of text and remembers them; ``parts`` of the memory fit in it at once."""
+    """Aligns stretches of text and remembers up to ``most_parts`` of them."""
 
     def __init__(self, byte_level_path: str, piece_path: str, most_parts: int = 500_000):
         self.first, self.second, self.most_parts = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=piece_path), most_parts
@@ -72,16 +77,16 @@ class Aligner:
 
     def part(self, text: bytes, first: list[int], second: list[int]) -> tuple:
         """(tokens of both, groups, groups as text, ids that end together); None if the tokens do not give back the bytes."""
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
+        a, b = list(map(self.first_bytes.__getitem__, first)), list(map(self.second_bytes.__getitem__, second))
         if b"".join(a) != text or b"".join(b) != text:
             return None
-        cuts = shared_cuts(*(np.cumsum([len(t) for t in tokens]).tolist() for tokens in (a, b)))
-        groups, pairs, i, j = [], [], 0, 0
+        cuts = shared_cuts(list(accumulate(map(len, a))), list(accumulate(map(len, b))))
+        names, others, groups, i, j = list(map(str, first)), list(map(str, second)), [], 0, 0
         for k, m in cuts:
-            groups.append(f"{','.join(map(str, first[i:k]))}|{','.join(map(str, second[j:m]))}")
-            pairs.append(first[k - 1] << 32 | second[m - 1])
+            groups.append(",".join(names[i:k]) + "|" + ",".join(others[j:m]))
             i, j = k, m
-        return len(first), len(second), len(cuts), ";".join(groups), np.array(pairs, np.int64)
+        pairs = array("q", [first[k - 1] << 32 | second[m - 1] for k, m in cuts])
+        return len(first), len(second), len(cuts), ";".join(groups), pairs.tobytes()
 
     def lookup(self, texts: list[bytes]) -> list[tuple]:
         """The alignment of each text; all start with a space, which the second tokenizer puts there by itself."""
@@ -113,18 +118,18 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _align(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each chunk of documents with its different pairs and their counts."""
     align, chunk = aligner(*paths), TaskContext.get().partitionId() << 33
-    nothing = (0, 0, 0, "", np.empty(0, np.int64))
+    nothing = (0, 0, 0, "", b"")
     for batch, data, offsets in text_batches(batches, "text", CHUNK_BYTES):
         starts = stretches(data, offsets)
         codes, different = different_pieces(data, starts)
         parts = align.lookup(different.to_pylist())
         exact = np.array([p is not None for p in parts], bool)
         parts = [p or nothing for p in parts]
-        sizes = np.array([len(p[4]) for p in parts], np.int64)
         # each different pair of the chunk gets a number, and each different stretch the numbers of its pairs
-        pairs, numbers = np.unique(np.concatenate([nothing[4], *(p[4] for p in parts)]), return_inverse=True)
-        begins = np.concatenate([[0], np.cumsum(sizes)])
+        pairs, numbers = np.unique(np.frombuffer(b"".join([p[4] for p in parts]), np.int64), return_inverse=True)
         counts, names = np.array([p[:3] for p in parts], np.int64).reshape(-1, 3), [p[3] for p in parts]
+        sizes = counts[:, 2]
+        begins = np.concatenate([[0], np.cumsum(sizes)])
         used, rows = np.zeros(len(pairs), np.int64), []
         ends = np.searchsorted(starts, offsets)
         for doc_id, length, a, b in zip(batch.column("doc_id").to_pylist(), np.diff(offsets), ends[:-1], ends[1:]):
