@@ -8,7 +8,7 @@ Spark plans as a top-k per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import exact_sum, finish_money, money_parts, resum_parts
@@ -167,6 +167,28 @@ def top_sellers(rollup: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "seller_id", "gmv").orderBy("rank")
 
 
+def dashboard_charts(fact: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The bars of four charts: chart, position (from 1), label and value, greatest value first.
+
+    Orders by category, orders by status and GMV by category come from one
+    pass over the fact, the ten sellers with the greatest GMV from the rollup.
+    """
+    cells = fact.groupBy("category", "status").agg(F.count(F.lit(1)).alias("orders"), *money_parts(F.col("total_amount"), "gmv"))
+
+    def bar(chart: str, label: str) -> Column:
+        return F.struct(F.lit(chart).alias("chart"), F.col(label).alias("label"))
+
+    bars = cells.select(F.explode(F.array(
+        bar("orders_by_category", "category"), bar("status_distribution", "status"), bar("gmv_by_category", "category"),
+    )).alias("bar"), "orders", "gmv__sum", "gmv__nan")
+    sums = bars.groupBy("bar").agg(F.sum("orders").alias("orders"), *resum_parts("gmv")).select("bar.*", "orders", finish_money("gmv"))
+    value = F.when(F.col("chart") == "gmv_by_category", F.col("gmv")).otherwise(F.col("orders").cast("double"))
+    position = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("value"), "label")).cast("int")
+    charts = sums.select("chart", "label", value.alias("value")).select("chart", position.alias("position"), "label", "value")
+    sellers = top_sellers(rollup).select(F.lit("top_sellers").alias("chart"), F.col("rank").alias("position"), F.col("seller_id").alias("label"), F.col("gmv").alias("value"))
+    return charts.unionByName(sellers)
+
+
 def monthly_seller_gmv(rollup: DataFrame) -> DataFrame:
     """Monthly orders, GMV and cancellations per seller, categories folded."""
     month = (F.year("date") * 100 + F.month("date")).cast("int")
@@ -287,12 +309,16 @@ def dedup_stats(bronze: DataFrame) -> DataFrame:
     )
 
 
+def landing_date() -> Column:
+    """The landing date of a Bronze row: its date key when valid, else the arrival's UTC date."""
+    return F.coalesce(parse_date_key(F.col("date")), F.to_date(parse_instant(F.col("ingested_at"))))
+
+
 def bronze_date_partitions(bronze: DataFrame) -> DataFrame:
     """Rows per repaired landing date: the date key when valid, else the arrival's UTC date."""
     valid = parse_date_key(F.col("date"))
-    date_key = F.coalesce(valid, F.to_date(parse_instant(F.col("ingested_at"))))
     return (
-        bronze.select(date_key.alias("date_key"), valid.isNull().alias("_repaired"), "order_id")
+        bronze.select(landing_date().alias("date_key"), valid.isNull().alias("_repaired"), "order_id")
         .groupBy("date_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),

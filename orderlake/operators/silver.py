@@ -175,29 +175,6 @@ def latest_state(bronze: DataFrame) -> DataFrame:
     return latest_versions(keyed, "order_id", BRONZE_COLUMNS)
 
 
-def upsert_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw Bronze rows into the latest-version state.
-
-    Per order id the winner among the stored version and the new rows
-    follows the Silver order, so the merged state (and Silver cleaned from
-    it) equals a full rebuild over all rows, whatever the batch boundaries.
-
-    Only orders the batch touches are re-grouped: the state is split by a
-    semi and an anti join against the batch's distinct order ids (which
-    adaptive execution broadcasts when they are measured to be small, so
-    the state is then not shuffled at all), and the touched versions plus
-    the new rows go through the usual latest-version aggregate.
-    """
-    new = with_instants(drop_null_keys(batch.select(*BRONZE_COLUMNS)))
-    cols = [EVENT_INSTANT, INGEST_INSTANT] + BRONZE_COLUMNS
-    keys = new.select("order_id").distinct()
-    stored = state.select(*cols)
-    touched = stored.join(keys, "order_id", "left_semi")
-    untouched = stored.join(keys, "order_id", "left_anti")
-    merged = latest_versions(touched.unionByName(new.select(*cols)), "order_id", BRONZE_COLUMNS)
-    return untouched.unionByName(merged.select(*cols))
-
-
 def silver_of_state(state: DataFrame) -> DataFrame:
     """Silver rows from a latest-version state."""
     return clean_orders(state).select(*SILVER_COLUMNS)

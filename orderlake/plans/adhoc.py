@@ -5,34 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import adhoc, gold, reports
-from orderlake.plans.lakehouse import bronze, build_lakehouse_tables, silver_frame
+from orderlake.operators import adhoc, reports
+from orderlake.plans.lakehouse import bronze, stored_gold, stored_lake, stored_silver
 from orderlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMAS, SILVER_SCHEMA
 from orderlake.session import lake_path
 from orderlake.sources.tables import read_table, scan_table, table_path, write_snapshot
 
 
-def gold_tables(spark: SparkSession, data_dir: str) -> dict:
-    """The four Gold tables of a data folder as lazy plans."""
-    s = silver_frame(spark, data_dir)
-    return {
-        "fact_orders": gold.fact_orders(s),
-        "dim_seller": gold.dim_seller(s),
-        "dim_product": gold.dim_product(s),
-        "agg_seller_daily": gold.agg_seller_daily(s),
-    }
-
-
-def _written_gold(spark: SparkSession, data_dir: str, job: str) -> dict:
-    """Build the lakehouse for ``data_dir`` once and read the Gold tables back."""
-    root = lake_path(spark, job, table_path(data_dir, "bronze_orders"))
-    paths, _ = build_lakehouse_tables(spark, bronze(spark, data_dir), root, partitioned=False)
-    return {name: spark.read.schema(GOLD_SCHEMAS[name]).parquet(p) for name, p in paths.items()}
-
-
 def gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the Gold tables for SQL and list their columns, types and sizes."""
-    return adhoc.gold_catalog(spark, _written_gold(spark, data_dir, "gold_catalog"))
+    return adhoc.gold_catalog(spark, stored_gold(spark, data_dir))
 
 
 def answer_saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +24,7 @@ def answer_saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``answers`` table and each result to ``results/query_id=<id>``; the
     returned frame has query_id, ok and n_rows.
     """
-    tables = _written_gold(spark, data_dir, "answer_saved_questions")
-    adhoc.register_gold(spark, tables)
+    adhoc.register_gold(spark, stored_gold(spark, data_dir))
     root = lake_path(spark, "answer_saved_questions", table_path(data_dir, "saved_queries"))
     answers = adhoc.answer_questions(spark, read_table(spark, data_dir, "saved_queries"), f"{root}/results")
     out = f"{root}/answers"
@@ -59,6 +40,11 @@ def layer_counts_at(spark: SparkSession, bronze_path: str, silver_path: str, gol
     }
     for name, schema in GOLD_SCHEMAS.items():
         tables[name] = scan_table(spark, f"{gold_root}/{name}", schema)
+    return count_layers(tables)
+
+
+def count_layers(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of Bronze, Silver and all Gold tables together, and how many Silver removed."""
     rows = reports.tagged_union(tables, {})
     in_gold = F.col("_table").isin(list(GOLD_SCHEMAS))
     counts = rows.agg(
@@ -79,7 +65,11 @@ def layer_counts_at(spark: SparkSession, bronze_path: str, silver_path: str, gol
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lakehouse for ``data_dir`` and count the rows of each layer."""
-    root = lake_path(spark, "layer_counts", table_path(data_dir, "bronze_orders"))
-    build_lakehouse_tables(spark, bronze(spark, data_dir), root, partitioned=False)
-    return layer_counts_at(spark, table_path(data_dir, "bronze_orders"), f"{root}/silver/orders", f"{root}/gold")
+    """Rows held in each layer of the stored lake."""
+    return count_layers({"bronze": bronze(spark, data_dir), "silver": stored_silver(spark, data_dir), **stored_gold(spark, data_dir)})
+
+
+def dashboard_from_stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the dashboard's four charts, from the Gold tables that the latest build stored."""
+    lake = stored_lake(spark, data_dir)
+    return reports.dashboard_charts(lake.table("fact_orders", GOLD_SCHEMAS["fact_orders"]), lake.table("agg_seller_daily", GOLD_SCHEMAS["agg_seller_daily"]))

@@ -1,23 +1,26 @@
 """Bronze -> Silver -> Gold jobs and the Gold-level queries.
 
-Query jobs here build their inputs as lazy plans from ``bronze_orders``:
-Spark prunes every column a query does not need and runs the Silver
-dedup shuffle once per query.  The ``build_*`` jobs write their tables
-and read them back, so Gold is computed from the written Silver snapshot.
+The jobs that define a table (``fact_orders``, ...) compute it from
+``bronze_orders`` as one lazy plan.  ``build_lakehouse`` stores all tables as
+the current lake; reports, the catalogue and the warehouse read them from
+there through ``stored_silver`` and ``stored_gold``.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from orderlake.functions.money import exact_sum
 from orderlake.operators import gold, reports, silver
-from orderlake.schemas import GOLD_SCHEMAS, SILVER_SCHEMA
+from orderlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMAS, SILVER_SCHEMA
 from orderlake.session import ensure_utc, lake_path
-from orderlake.sources import versions
+from orderlake.sources.changes import KeyedTable
+from orderlake.sources.lake import Lake, LakeConflict, source_mark
 from orderlake.sources.tables import read_table, table_path, write_partitioned, write_snapshot
 
 
@@ -26,6 +29,8 @@ log = logging.getLogger("orderlake")
 GOLD_REPORT_SCHEMA = (
     "fact_rows bigint, seller_rows bigint, product_rows bigint, rollup_rows bigint, total_gmv double"
 )
+#: Raise this when a change to the rules of Silver or Gold makes stored tables out of date.
+BUILD_RULES = 1
 BUILD_REPORT_SCHEMA = "bronze_rows bigint, deduped_rows bigint, silver_rows bigint, bad_rows bigint, " + GOLD_REPORT_SCHEMA
 
 
@@ -143,11 +148,59 @@ def build_lakehouse_tables(
     )
 
 
+def lake_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the lake built from a data folder is stored."""
+    return lake_path(spark, "lakehouse", table_path(data_dir, "bronze_orders"))
+
+
+def store_lake(spark: SparkSession, bronze_df: DataFrame, root: str, partitioned: bool = True, **notes) -> tuple[Lake, DataFrame]:
+    """Build Silver and Gold and make them the current tables of the lake at ``root``; (the lake, the stage counts).
+
+    The tables go to new folders and are switched all at once, so readers keep
+    whole tables of one build.  Of builds that run at the same time, the last
+    one to finish stays.
+    """
+    build = f"builds/{uuid.uuid4().hex}"
+    paths, counts = build_lakehouse_tables(spark, bronze_df, f"{root}/{build}", partitioned)
+    tables = {"silver": [f"{build}/silver/orders"], **{name: [f"{build}/gold/{name}"] for name in paths}}
+    if partitioned:
+        tables["silver_partitioned"] = [f"{build}/silver/partitioned"]
+    while True:
+        try:
+            return Lake.open(spark, root).commit(tables, **notes), counts
+        except LakeConflict:
+            log.info("another build of %s finished first; committing after it", root)
+
+
 def build_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One repeatable job: Bronze -> Silver (flat and partitioned) -> Gold, counts per stage."""
-    root = lake_path(spark, "build_lakehouse", table_path(data_dir, "bronze_orders"))
-    _, counts = build_lakehouse_tables(spark, bronze(spark, data_dir), root)
-    return counts
+    """One repeatable job: Bronze -> Silver (flat and partitioned) -> Gold, stored as the current lake; counts per stage."""
+    mark = source_mark(spark, table_path(data_dir, "bronze_orders"))
+    return store_lake(spark, bronze(spark, data_dir), lake_folder(spark, data_dir), source=mark, rules=BUILD_RULES)[1]
+
+
+def stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """The stored lake of a data folder.
+
+    It is built first if there is none yet, if Bronze changed since, or if the
+    rules that make Silver and Gold did.
+    """
+    ensure_utc(spark)
+    lake = Lake.open(spark, lake_folder(spark, data_dir))
+    mark = source_mark(spark, table_path(data_dir, "bronze_orders"))
+    if (lake.notes.get("source"), lake.notes.get("rules")) != (mark, BUILD_RULES):
+        lake, _ = store_lake(spark, bronze(spark, data_dir), lake.root, partitioned=False, source=mark, rules=BUILD_RULES)
+    return lake
+
+
+def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver as the stored lake holds it."""
+    return stored_lake(spark, data_dir).table("silver", SILVER_SCHEMA)
+
+
+def stored_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four Gold tables as the stored lake holds them."""
+    lake = stored_lake(spark, data_dir)
+    return {name: lake.table(name, schema) for name, schema in GOLD_SCHEMAS.items()}
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,31 +225,26 @@ def agg_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ incremental Silver
 
-def upsert_silver_tables(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge a batch of Bronze rows into the versioned Silver table at ``root``.
+#: The raw latest version of each order with its parsed times, in the order that decides between versions.
+LATEST_ORDERS = KeyedTable(
+    "latest_orders", "order_id", (silver.EVENT_INSTANT, silver.INGEST_INSTANT, *BRONZE_COLUMNS),
+    StructType([StructField(silver.EVENT_INSTANT, TimestampNTZType()), StructField(silver.INGEST_INSTANT, TimestampNTZType()), *BRONZE_SCHEMA.fields]),
+)
+
+
+def upsert_silver_tables(spark: SparkSession, root: str, batch: DataFrame, restart: bool = False) -> Lake:
+    """Merge a batch of Bronze rows into the Silver table stored at ``root``.
 
-    A version holds ``silver`` and ``latest`` (the raw latest version of each
-    order, which the next merge compares against).  The new version is
-    committed only after both are written, so readers of ``root`` never
-    see a half-applied batch.
+    Only the batch's own latest versions are written, and they become visible
+    all at once; which version of an order wins is settled when Silver is read.
+    ``restart`` begins a new table.
     """
-    current = versions.latest_path(spark, root)
-    if current is None:
-        state = silver.latest_state(batch)
-    else:
-        stored = spark.read.parquet(f"{current}/latest")
-        state = silver.upsert_latest(stored, batch)
-    new_version = versions.next_version(spark, root)
-    base = versions.version_path(root, new_version)
-    write_snapshot(state, f"{base}/latest")
-    written = spark.read.parquet(f"{base}/latest")
-    write_snapshot(silver.silver_of_state(written), f"{base}/silver")
-    versions.commit(spark, root, new_version)
-    return new_version
+    return LATEST_ORDERS.apply(Lake.open(spark, root), silver.latest_state(batch), restart)
 
 
-def read_versioned_silver(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(f"{versions.latest_path(spark, root)}/silver")
+def read_upserted_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver after all batches that were merged into ``root``."""
+    return silver.silver_of_state(LATEST_ORDERS.read(Lake.open(spark, root)))
 
 
 def upsert_silver_incremental(spark: SparkSession, data_dir: str, split_at: str = "2026-03-15") -> DataFrame:
@@ -206,16 +254,8 @@ def upsert_silver_incremental(spark: SparkSession, data_dir: str, split_at: str
     rebuild over all of Bronze.
     """
     raw = bronze(spark, data_dir)
-    root = lake_path(spark, "upsert_silver_incremental", table_path(data_dir, "bronze_orders"))
+    root = lake_path(spark, "silver_by_changes", table_path(data_dir, "bronze_orders"))
     early = F.coalesce(F.col("ingested_at") < F.lit(split_at), F.lit(False))
-    first = raw.where(early)
-    second = raw.where(~early)
-    # a fresh history for this run: start from the first batch alone
-    state = silver.latest_state(first)
-    v = versions.next_version(spark, root)
-    base = versions.version_path(root, v)
-    write_snapshot(state, f"{base}/latest")
-    write_snapshot(silver.silver_of_state(spark.read.parquet(f"{base}/latest")), f"{base}/silver")
-    versions.commit(spark, root, v)
-    upsert_silver_tables(spark, root, second)
-    return read_versioned_silver(spark, root)
+    upsert_silver_tables(spark, root, raw.where(early), restart=True)
+    upsert_silver_tables(spark, root, raw.where(~early))
+    return read_upserted_silver(spark, root)

@@ -3,13 +3,19 @@ writing the clustered month-partitioned layouts."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.operators import gold, merges
+from orderlake.functions.money import MONEY
+from orderlake.operators import merges, rollup, silver
 from orderlake.operators.warehouse import clustered_fact, clustered_rollup, warehouse_tables
-from orderlake.plans.lakehouse import bronze, build_lakehouse_tables, read_gold, silver_frame
+from orderlake.plans.lakehouse import LATEST_ORDERS, bronze, stored_gold
 from orderlake.schemas import ROLLUP_SCHEMA
 from orderlake.session import ensure_utc, lake_path
+from orderlake.sources.lake import Lake, source_mark
 from orderlake.sources.tables import read_table, table_path
 from orderlake.sources.warehouse import read_warehouse_table, reload_warehouse_tables, write_clustered
 
@@ -51,24 +57,13 @@ def merge_rollup_loads_day_seller(spark: SparkSession, data_dir: str) -> DataFra
     ).select("date", "seller_id", "total_orders", "total_gmv", "cancelled_orders")
 
 
-def _written_gold(spark: SparkSession, data_dir: str, job: str) -> dict:
-    """Build Silver and Gold for ``data_dir`` once, written, and read the Gold tables back.
-
-    Loading four tables from written Gold runs the Silver shuffle once
-    instead of once per table.
-    """
-    root = lake_path(spark, job, table_path(data_dir, "bronze_orders"))
-    paths, _ = build_lakehouse_tables(spark, bronze(spark, data_dir), f"{root}/lake", partitioned=False)
-    return read_gold(spark, paths)
-
-
 def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and reload the four warehouse tables; return the loaded fact table.
 
     The target is the JDBC database named by ``orderlake.warehouse.url``
     when set, else Parquet tables under the lake root.
     """
-    gold_tables = _written_gold(spark, data_dir, "reload_warehouse")
+    gold_tables = stored_gold(spark, data_dir)
     target = spark.conf.get("orderlake.warehouse.url", None) or (
         lake_path(spark, "reload_warehouse", table_path(data_dir, "bronze_orders")) + "/warehouse"
     )
@@ -78,7 +73,7 @@ def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse fact stored by month, sorted by seller and time within each month."""
-    fact = warehouse_tables(_written_gold(spark, data_dir, "write_clustered_fact"))["fact_orders"]
+    fact = warehouse_tables(stored_gold(spark, data_dir))["fact_orders"]
     out = lake_path(spark, "write_clustered_fact", table_path(data_dir, "bronze_orders")) + "/fact_by_month"
     layout = clustered_fact(fact)
     write_clustered(layout, out, "month", ["seller_id", "event_ts"])
@@ -87,9 +82,8 @@ def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily seller rollup stored by month, sorted by date and seller within each month."""
-    rollup = gold.agg_seller_daily(silver_frame(spark, data_dir))
     out = lake_path(spark, "write_clustered_rollup", table_path(data_dir, "bronze_orders"))
-    layout = clustered_rollup(rollup)
+    layout = clustered_rollup(stored_gold(spark, data_dir)["agg_seller_daily"])
     write_clustered(layout, out, "month", ["date", "seller_id"])
     return spark.read.schema(layout.schema).parquet(out).select(*layout.columns)
 
@@ -103,3 +97,55 @@ def seller_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rollup load batch: rows, correction rows and the net orders and GMV it moves."""
     return merges.load_corrections(_loads(spark, data_dir, "rollup_loads"))
+
+
+ROLLUP_STATE_SCHEMA = (
+    StructType().add("date", "date").add("seller_id", "string").add("category", "string").add("total_orders", "long")
+    .add("gmv_exact", MONEY).add("odd_amounts", "long").add("cancelled_orders", "long")
+)
+
+
+def load_rollup(lake: Lake, batch: DataFrame, load: str) -> Lake:
+    """Add a batch of Bronze rows to the rollup kept in ``lake``, as a load of its own in the table ``rollup_loads``.
+
+    The orders' latest versions, the rollup's exact state and the load's rows are
+    committed in one step, with the load's name: a load that is known already
+    changes nothing.
+    """
+    if load in lake.notes.get("loads", {}):
+        return lake
+    changed = silver.latest_state(batch).persist()
+    try:
+        stored = LATEST_ORDERS.read(lake, LATEST_ORDERS.touched(changed)).join(changed.select("order_id"), "order_id", "left_semi")
+        stored = stored.select(*changed.columns)
+        current = LATEST_ORDERS.winners(stored.unionByName(changed))
+        moves = rollup.entries(silver.silver_of_state(current), 1).unionByName(rollup.entries(silver.silver_of_state(stored), -1))
+        state, rows = lake.new_folder("rollup_state"), lake.new_folder("rollup_loads")
+        rollup.add_up(moves).write.parquet(f"{lake.root}/{state}")
+        tables, notes = LATEST_ORDERS.stage(lake, changed)
+    finally:
+        changed.unpersist()
+    change = replace(lake, tables={"rollup_state": [state]}).table("rollup_state", ROLLUP_STATE_SCHEMA)
+    before = lake.table("rollup_state", ROLLUP_STATE_SCHEMA).join(change.select(*rollup.KEYS), rollup.KEYS, "left_semi")
+    rollup.load_rows(rollup.add_up(before), change).write.parquet(f"{lake.root}/{rows}")
+    tables |= {name: [*lake.tables.get(name, []), folder] for name, folder in (("rollup_state", state), ("rollup_loads", rows))}
+    return lake.commit(tables, **notes, loads=lake.notes.get("loads", {}) | {load: rows})
+
+
+def read_rollup_load(lake: Lake, load: str) -> DataFrame:
+    """The additive rows of one load."""
+    return replace(lake, tables={"rollup_loads": [lake.notes["loads"][load]]}).table("rollup_loads", ROLLUP_SCHEMA)
+
+
+def rollup_delta_load(spark: SparkSession, data_dir: str, split_at: str = "2026-03-15") -> DataFrame:
+    """The additive rows that bring the warehouse's daily rollup up to date after new Bronze rows arrived.
+
+    Rows whose raw ``ingested_at`` text is below ``split_at`` are the first load,
+    the others the one that is returned.
+    """
+    raw = bronze(spark, data_dir)
+    lake = Lake.open(spark, lake_path(spark, "rollup_by_loads", f"{source_mark(spark, table_path(data_dir, 'bronze_orders'))} {split_at}"))
+    early = F.coalesce(F.col("ingested_at") < F.lit(split_at), F.lit(False))
+    lake = load_rollup(lake, raw.where(early), f"before {split_at}")
+    lake = load_rollup(lake, raw.where(~early), f"from {split_at}")
+    return read_rollup_load(lake, f"from {split_at}")

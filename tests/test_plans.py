@@ -18,10 +18,14 @@ def test_no_python_in_the_hot_path(spark, sf_small):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
 
 
-def test_scan_is_pruned_and_filtered(spark, sf_small):
-    p = plan_of(reports.orders_by_category(spark, sf_small))
-    assert "ReadSchema" in p
-    assert "product_name" not in p.split("ReadSchema")[1].split("\n")[0]
+def test_scan_is_pruned(spark, sf_small):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # Spark shortens schemas otherwise
+    try:
+        plan = plan_of(reports.orders_by_category(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert [part.split("\n")[0].strip() for part in plan.split("ReadSchema: ")[1:]] == ["struct<category:string>"]
 
 
 def test_silver_needs_one_shuffle(spark, sf_small):

@@ -20,7 +20,7 @@ def test_upsert_in_three_batches(spark, sf_small, scratch_dir):
     root = f"{scratch_dir}/silver"
     for lo, hi in [("", "2026-03-01"), ("2026-03-01", "2026-04-01"), ("2026-04-01", "9999")]:
         lakehouse.upsert_silver_tables(spark, root, raw.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi)))
-    assert _rows(lakehouse.read_versioned_silver(spark, root)) == _rows(silver.build_silver(raw))
+    assert _rows(lakehouse.read_upserted_silver(spark, root)) == _rows(silver.build_silver(raw))
 
 
 def test_build_lakehouse_is_repeatable(spark, sf_small, scratch_dir):
