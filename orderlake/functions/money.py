@@ -2,8 +2,9 @@
 
 Amounts are stored as doubles, but sums are taken exactly: each amount is
 read as a ``decimal(38, 12)``, summed as a decimal and rounded half away from
-zero to two places before it is returned as a double.  A NaN or infinite
-amount makes the result NaN; one beyond the decimal's range is an error.  Partial sums can be re-summed, so a total computed from
+zero to two places before it is returned as a double.  An amount that is NaN,
+infinite or beyond ``LARGEST`` makes the result NaN instead of failing the job;
+Silver flags the latter two, so they stay out of Gold.  Partial sums can be re-summed, so a total computed from
 per-group partials equals the total over the rows.
 """
 
@@ -15,15 +16,22 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 12)
 NAN = float("nan")
+#: Amounts from here on are no order values; sums of smaller ones fit the decimal.
+LARGEST = 1e15
+
+
+def out_of_range(c: Column) -> Column:
+    """Whether an amount is a number too large to be one; null for a null amount."""
+    return ~F.isnan(c) & (F.abs(c) >= LARGEST)
 
 
 def not_finite(c: Column) -> Column:
-    """Whether an amount is NaN or infinite; null for a null amount."""
-    return F.when(c.isNotNull(), F.isnan(c) | (F.abs(c) == float("inf")))
+    """Whether an amount is NaN, infinite or too large; null for a null amount."""
+    return F.when(c.isNotNull(), F.isnan(c) | (F.abs(c) >= LARGEST))
 
 
 def as_money(c: Column) -> Column:
-    """Exact decimal of an amount; NaN and infinities give null."""
+    """Exact decimal of an amount; NaN, infinities and amounts out of range give null."""
     return F.when(~not_finite(c), c).cast(MONEY)
 
 

@@ -1,9 +1,9 @@
 """Ad-hoc SQL over the Gold tables.
 
 The Gold tables are registered as temporary views under their own names.
-A statement is run as a subquery (``SELECT * FROM (<statement>)``), which
-admits only queries: DDL, DML and multi-statement text fail to parse
-instead of changing the views.  This is not a sandbox; a query can still
+A statement has to parse by itself and is then run as a named subquery, which
+admits only queries: DDL, DML and multi-statement text fail instead of
+changing the views.  This is not a sandbox; a query can still
 name files.  The dialect is Spark SQL.
 """
 
@@ -56,6 +56,7 @@ def query_gold(spark: SparkSession, sql_text: str) -> Answer:
     if not statement:
         return Answer(statement, None, "empty statement")
     try:
+        spark.sql(f"EXPLAIN\n{statement}")  # whole by itself, before anything is put around it
         return Answer(statement, spark.sql(as_query(statement)), None)
     except Exception as exc:  # analysis and parse errors are answers, not failures
         return Answer(statement, None, _first_line(exc))

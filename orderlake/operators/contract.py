@@ -113,7 +113,7 @@ def is_integral(name: str) -> Column:
     return (
         (t == "BIGINT")
         | (t.startswith("DECIMAL(") & t.endswith(",0)"))
-        | (((t == "DOUBLE") | (t == "FLOAT")) & (as_double == F.floor(as_double)))
+        | (((t == "DOUBLE") | (t == "FLOAT")) & (as_double % 1 == 0))
     )
 
 

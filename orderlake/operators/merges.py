@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import as_money
+from orderlake.functions.money import as_money, finish_money, money_parts
 
 
 def merge_by_version(loads: DataFrame, keys: list[str], version: str, load: str = "load_no") -> DataFrame:
@@ -39,17 +39,20 @@ def merge_last_load(loads: DataFrame, keys: list[str], load: str = "load_no") ->
 def merge_additive(loads: DataFrame, keys: list[str], counts: list[str], amounts: list[str]) -> DataFrame:
     """Sum ``counts`` and exact ``amounts`` per ``keys``; drop groups whose sums are all zero.
 
-    Amounts come out rounded half away from zero to 2 places.
+    Amounts come out rounded half away from zero to 2 places; a NaN makes its
+    group's amount NaN, as in every other sum.
     """
-    aggs = [F.sum(c).alias(c) for c in counts] + [F.sum(as_money(F.col(a))).alias(a) for a in amounts]
+    aggs = [F.sum(c).alias(c) for c in counts] + [part for a in amounts for part in money_parts(F.col(a), a)]
     summed = loads.groupBy(*keys).agg(*aggs)
     nonzero = F.lit(False)
-    for c in counts + amounts:
+    for c in counts + [f"{a}__sum" for a in amounts]:
         nonzero = nonzero | F.coalesce(F.col(c) != 0, F.lit(False))
+    for a in amounts:
+        nonzero = nonzero | F.coalesce(f"{a}__nan", F.lit(False))
     return summed.where(nonzero).select(
         *keys,
         *[F.col(c).cast("bigint").alias(c) for c in counts],
-        *[F.round(F.col(a), 2).cast("double").alias(a) for a in amounts],
+        *[finish_money(a) for a in amounts],
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import exact_sum, finish_money, money_parts, resum_parts
 from orderlake.functions.timeparse import micros_between, parse_date_key, parse_instant
-from orderlake.operators.silver import EVENT_INSTANT, drop_null_keys, version_order, with_instants
+from orderlake.operators.silver import EVENT_INSTANT, INGEST_INSTANT, drop_null_keys, version_order, with_instants
 from orderlake.schemas import BRONZE_COLUMNS, CATEGORIES, STATUSES
 
 
@@ -480,3 +480,61 @@ def seller_city_gmv_share(rollup: DataFrame, sellers: DataFrame) -> DataFrame:
         )
         .orderBy("month", F.desc("gmv"), "city")
     )
+
+
+# ---------------------------------------------------------------- orders over time
+
+def order_status_transitions(bronze: DataFrame) -> DataFrame:
+    """How often an order goes from one status to another between consecutive versions.
+
+    Repeats and replays collapse to one version first.  Versions are put in order
+    within each hour of an order and then from hour to hour, so an order id that
+    holds a large share of all rows is not sorted in one task.
+    """
+    rows = with_instants(drop_null_keys(bronze)).where(F.col(EVENT_INSTANT).isNotNull())
+    status, hour = F.coalesce("status", F.lit("UNKNOWN")).alias("status"), F.date_trunc("hour", EVENT_INSTANT).alias("hour")
+    versions = rows.groupBy("order_id", hour, F.col(EVENT_INSTANT).alias("at"), status).agg(F.min(INGEST_INSTANT).alias("arrived"))
+    turn = F.struct("at", F.isnull("arrived").alias("unknown"), "arrived", "status")
+    before = F.lag("status").over(Window.partitionBy("order_id", "hour").orderBy(turn))
+    inside = versions.withColumn("before", before).withColumn("turn", turn)
+    hours = inside.groupBy("order_id", "hour").agg(F.min("turn")["status"].alias("first"), F.max("turn")["status"].alias("last"))
+    between = hours.select(F.lag("last").over(Window.partitionBy("order_id").orderBy("hour")).alias("from_status"), F.col("first").alias("to_status"))
+    steps = inside.select(F.col("before").alias("from_status"), F.col("status").alias("to_status")).unionByName(between)
+    return steps.where("from_status != to_status").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def buyer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Buyers by the month of their first order, and how many order again each month after it.
+
+    One aggregate gives every buyer's orders by month; a buyer has at most one
+    entry for each month, so nothing is joined back to the orders.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    monthly = fact.where("buyer_id is not null and order_date is not null").groupBy("buyer_id", month.alias("month")).agg(F.count(F.lit(1)).alias("orders"))
+    buyers = monthly.groupBy("buyer_id").agg(F.min("month").alias("first"), F.collect_list(F.struct("month", "orders")).alias("months"))
+    active = buyers.select("first", F.inline("months"))
+    cells = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyers"))).over(Window.partitionBy("first"))
+    cohort = (F.floor(F.col("first") / 12) * 100 + F.col("first") % 12 + 1).cast("int")
+    return cells.withColumn("cohort_size", size).select(
+        cohort.alias("cohort"), F.col("months_later").cast("int").alias("months_later"), "buyers", "orders", "cohort_size",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def seller_delivery_times(bronze: DataFrame) -> DataFrame:
+    """Per seller: orders that were created and delivered, and the mean and longest time between, in hours.
+
+    One aggregate over all versions finds an order's times and its latest version,
+    whose seller it counts for.
+    """
+    rows = with_instants(drop_null_keys(bronze.select(*BRONZE_COLUMNS)))
+    orders = rows.groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == "CREATED", F.col(EVENT_INSTANT))).alias("created"),
+        F.min(F.when(F.col("status") == "DELIVERED", F.col(EVENT_INSTANT))).alias("delivered"),
+        F.max(version_order(BRONZE_COLUMNS))["seller_id"].alias("seller_id"),
+    ).where("delivered >= created")
+    took = orders.select("seller_id", micros_between(F.col("created"), F.col("delivered")).alias("micros"))
+    return took.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), (F.sum("micros") / F.count(F.lit(1)) / 3.6e9).alias("avg_hours"), (F.max("micros") / 3.6e9).alias("max_hours"),
+    )

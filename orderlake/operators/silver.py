@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import out_of_range
 from orderlake.functions.timeparse import parse_instant
 from orderlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -31,7 +32,7 @@ SILVER_DEFAULTS = {
     "buyer_city": "Unknown",
 }
 
-BAD_REASONS = ["bad_event_ts", "non_positive_total", "null_seller_id"]
+BAD_REASONS = ["bad_event_ts", "non_positive_total", "null_seller_id", "total_out_of_range"]
 
 
 def drop_null_keys(df: DataFrame) -> DataFrame:
@@ -83,6 +84,7 @@ def _reason_conditions() -> dict[str, Column]:
         "bad_event_ts": F.col("event_ts").isNotNull() & F.col(EVENT_INSTANT).isNull(),
         "non_positive_total": F.coalesce(F.col("total_amount") <= 0, F.lit(False)),
         "null_seller_id": F.col("seller_id").isNull(),
+        "total_out_of_range": F.coalesce(out_of_range(F.col("total_amount")), F.lit(False)),
     }
 
 

@@ -5,9 +5,12 @@ publishing Bronze rows back out as keyed records."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from orderlake.operators import contract, decode
+from orderlake.operators import contract, decode, repair
+from orderlake.schemas import EVENT_COLUMNS, INGESTED_BRONZE_SCHEMA, MESSAGE_SCHEMA
 from orderlake.session import ensure_utc, lake_path
+from orderlake.sources.lake import Lake
 from orderlake.sources.stream import write_records
 from orderlake.sources.tables import read_table, table_path, write_snapshot
 
@@ -113,3 +116,31 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lake_path(spark, "publish_events", table_path(data_dir, "bronze_orders"))
     write_records(records, {"path": out})
     return spark.read.parquet(out).selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+
+
+REPAIRED_SCHEMA = StructType([MESSAGE_SCHEMA["partition"], MESSAGE_SCHEMA["offset"], *INGESTED_BRONZE_SCHEMA.fields])
+LETTER_SCHEMA = StructType([
+    MESSAGE_SCHEMA["partition"], MESSAGE_SCHEMA["offset"], StructField("raw_value", StringType()),
+    StructField("errors", ArrayType(StructType().add("path", "string").add("rule", "string"))),
+])
+
+
+def repair_letters(lake: Lake, rows: DataFrame) -> Lake:
+    """Add the rejected messages of ``rows`` that can be repaired to the lake's ``bronze``; the others become its ``dead_letters``.
+
+    Events are known by their partition and offset, so none is added twice.
+    Both tables change in one step.
+    """
+    checked = repair.checked_again(repair.rejected_messages(rows))
+    known = lake.table("bronze", REPAIRED_SCHEMA).select("partition", "offset")
+    bronze, letters = lake.new_folder("bronze"), lake.new_folder("dead_letters")
+    repair.repaired_events(checked).join(known, ["partition", "offset"], "left_anti").write.parquet(f"{lake.root}/{bronze}")
+    repair.remaining_letters(checked).write.parquet(f"{lake.root}/{letters}")
+    return lake.commit({"bronze": [*lake.tables.get("bronze", []), bronze], "dead_letters": [letters]})
+
+
+def reprocess_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected stream events whose faults are only in form, repaired and added to Bronze."""
+    root = lake_path(spark, "reprocess_dead_letters", table_path(data_dir, "order_messages"))
+    lake = repair_letters(Lake.open(spark, root), messages(spark, data_dir))
+    return lake.table("bronze", REPAIRED_SCHEMA).select("partition", "offset", *EVENT_COLUMNS)

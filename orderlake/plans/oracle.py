@@ -353,3 +353,33 @@ per_name AS (SELECT seller_id, seller_name, count(*) AS n FROM silver WHERE sell
 per_seller AS (SELECT seller_id, count(*) AS variants FROM per_name GROUP BY seller_id)
 SELECT p.seller_id, p.seller_name, CAST(p.n AS BIGINT) AS rows, CAST(s.variants AS BIGINT) AS variants
 FROM per_name p JOIN per_seller s USING (seller_id) WHERE s.variants > 1"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+SELECT from_status, to_status, CAST(count(*) AS BIGINT) AS changes FROM (
+  SELECT lag(status) OVER (PARTITION BY order_id ORDER BY ev, arrived NULLS LAST, status) AS from_status, status AS to_status
+  FROM (SELECT order_id, {_instant('event_ts')} AS ev, coalesce(status, 'UNKNOWN') AS status, min({_instant('ingested_at')}) AS arrived
+        FROM bronze_orders WHERE order_id IS NOT NULL GROUP BY ALL)
+  WHERE ev IS NOT NULL
+) WHERE from_status <> to_status GROUP BY ALL"""
+
+BUYER_COHORT_RETENTION_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+orders AS (
+  SELECT buyer_id, date_trunc('month', order_date) AS m, min(date_trunc('month', order_date)) OVER (PARTITION BY buyer_id) AS first
+  FROM fact WHERE buyer_id IS NOT NULL AND order_date IS NOT NULL
+),
+sizes AS (SELECT first, count(DISTINCT buyer_id) AS cohort_size FROM orders GROUP BY ALL)
+SELECT CAST(year(first) * 100 + month(first) AS INTEGER) AS cohort, CAST(date_diff('month', first, m) AS INTEGER) AS months_later,
+       CAST(count(DISTINCT buyer_id) AS BIGINT) AS buyers, CAST(count(*) AS BIGINT) AS orders, CAST(cohort_size AS BIGINT) AS cohort_size,
+       count(DISTINCT buyer_id) / cohort_size AS retention
+FROM orders JOIN sizes USING (first) GROUP BY first, m, cohort_size"""
+
+SELLER_DELIVERY_TIMES_SQL = f"""
+WITH {LATEST_VERSIONS_SQL.strip()},
+times AS (
+  SELECT order_id, min(ev) FILTER (WHERE status = 'CREATED') AS created, min(ev) FILTER (WHERE status = 'DELIVERED') AS delivered
+  FROM (SELECT order_id, status, {_instant('event_ts')} AS ev FROM bronze_orders) GROUP BY ALL
+)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, avg(date_diff('microsecond', created, delivered)) / 3.6e9 AS avg_hours,
+       max(date_diff('microsecond', created, delivered)) / 3.6e9 AS max_hours
+FROM latest JOIN times USING (order_id) WHERE delivered >= created GROUP BY ALL"""

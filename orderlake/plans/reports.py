@@ -181,3 +181,18 @@ def seller_city_gmv_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly GMV per seller city and its share of the month's GMV."""
     tables = stored_gold(spark, data_dir)
     return reports.seller_city_gmv_share(tables["agg_seller_daily"], tables["dim_seller"])
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders go from one status to another, to see which steps they skip or reverse."""
+    return reports.order_status_transitions(bronze(spark, data_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers come back in the months after their first order."""
+    return reports.buyer_cohort_retention(stored_gold(spark, data_dir)["fact_orders"])
+
+
+def seller_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each seller's orders take from creation to delivery."""
+    return reports.seller_delivery_times(bronze(spark, data_dir))

@@ -36,13 +36,13 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read Parquet tables whose schemas differ, aligned by column name, null-filled."""
-    frames = [spark.read.option("mergeSchema", "true").parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def scan_merged(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """Read Parquet tables written under different versions of ``schema`` as one.
+
+    Columns are matched by name; one that a file lacks is null.  The schema is
+    declared, so no file is opened just to learn its columns.
+    """
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

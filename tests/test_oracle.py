@@ -49,6 +49,9 @@ CASES = {
     "rollup_load_corrections": (warehouse.rollup_load_corrections, oracle.ROLLUP_LOAD_CORRECTIONS_SQL),
     "seller_load_history": (warehouse.seller_load_history, oracle.SELLER_LOAD_HISTORY_SQL),
     "late_arrival_impact": (reports.late_arrival_impact, oracle.LATE_ARRIVAL_IMPACT_SQL),
+    "order_status_transitions": (reports.order_status_transitions, oracle.ORDER_STATUS_TRANSITIONS_SQL),
+    "buyer_cohort_retention": (reports.buyer_cohort_retention, oracle.BUYER_COHORT_RETENTION_SQL),
+    "seller_delivery_times": (reports.seller_delivery_times, oracle.SELLER_DELIVERY_TIMES_SQL),
     "seller_name_variants": (reports.seller_name_variants, oracle.SELLER_NAME_VARIANTS_SQL),
 }
 

@@ -17,7 +17,7 @@ def test_bronze_append_and_scan(spark, scratch_dir):
 def test_merged_scan_aligns_by_name(spark, scratch_dir):
     spark.createDataFrame([(1, "a")], "id long, name string").write.parquet(scratch_dir + "/v1")
     spark.createDataFrame([(2, 2.5)], "id long, price double").write.parquet(scratch_dir + "/v2")
-    rows = sorted(map(tuple, scan_merged(spark, [scratch_dir + "/v1", scratch_dir + "/v2"]).collect()), key=str)
+    rows = sorted(map(tuple, scan_merged(spark, [scratch_dir + "/v1", scratch_dir + "/v2"], "id long, name string, price double").collect()), key=str)
     assert rows == [(1, "a", None), (2, None, 2.5)]
 
 
