@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from orderlake.llm.pieces import different_pieces, piece_starts, text_batches, tokenizer_ids, with_end_id
+from orderlake.llm.storage import saved
 
 DIMENSIONS, LEVELS, HASH_BITS = 4, 12, 14
 
@@ -122,5 +123,5 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 2048, end_
         if len(left_ids):
             yield cut(left, left_ids, np.array([1 << b for b in range(sequence_tokens.bit_length(), -1, -1) if len(left_ids) >> b & 1]), sequence)
 
-    keyed = docs.select("doc_id", "text", curve_key("text").alias("_key"))
+    keyed = saved(docs.select("doc_id", "text", curve_key("text").alias("_key")))  # else the range sort computes the keys twice
     return keyed.repartitionByRange("_key", "doc_id").sortWithinPartitions("_key", "doc_id").mapInArrow(fill, schema)
