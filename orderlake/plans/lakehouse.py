@@ -162,6 +162,7 @@ def store_lake(spark: SparkSession, bronze_df: DataFrame, root: str, partitioned
     """
     build = f"builds/{uuid.uuid4().hex}"
     paths, counts = build_lakehouse_tables(spark, bronze_df, f"{root}/{build}", partitioned)
+    notes["counts"] = counts.first().asDict()
     tables = {"silver": [f"{build}/silver/orders"], **{name: [f"{build}/gold/{name}"] for name in paths}}
     if partitioned:
         tables["silver_partitioned"] = [f"{build}/silver/partitioned"]

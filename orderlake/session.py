@@ -5,6 +5,12 @@ laptop and on a cluster whose shared storage the session names:
 
 * ``orderlake.lake.root``: root folder of the lakehouse outputs; defaults to
   ``<spark.sql.warehouse.dir>/orderlake``.
+* ``orderlake.stream.servers`` and ``orderlake.stream.topic``: the Kafka brokers
+  and topic that stream jobs read; without brokers they read the landed copy
+  of the stream.
+* ``orderlake.stream.batch``: most records (Kafka) or files in one batch.
+* ``orderlake.stream.mode``: ``backlog`` (default) stops after what is there,
+  ``continuous`` goes on until the job is stopped.
 
 Jobs cut lineage by writing tables there and reading them back, and keep
 stream checkpoints beside their outputs, so everything a restarted job
@@ -47,6 +53,14 @@ def lake_path(spark: SparkSession, job: str, source: str) -> str:
     return f"{lake_root(spark)}/{safe_job}/{digest}"
 
 
+def stream_settings(spark: SparkSession) -> dict:
+    """How stream jobs run: ``available_now`` and ``max_per_trigger``, taken from the session."""
+    mode, batch = spark.conf.get("orderlake.stream.mode", "backlog"), spark.conf.get("orderlake.stream.batch", None)
+    if mode not in ("backlog", "continuous"):
+        raise ValueError(f"orderlake.stream.mode is {mode!r}; use backlog or continuous")
+    return {"available_now": mode == "backlog", "max_per_trigger": int(batch) if batch else None}
+
+
 # Session settings the jobs are designed for on a large cluster.  They are
 # applied by whoever builds the session (e.g. spark-submit --conf), never
 # by the jobs themselves.
