@@ -34,20 +34,19 @@ def _plain(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"[ \t-\r]{2,}|[\t-\r]", " "))
 
 
-def _without_one(long: Column, short: Column) -> Column:
-    """Whether ``short`` is ``long`` without one of its words."""
-    return F.exists(F.sequence(F.lit(1), F.size(long)), lambda i: F.concat(F.slice(long, 1, i - 1), F.slice(long, i + 1, F.size(long))) == short)
+def one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two word arrays are equal or one substitution, deletion or insertion apart.
 
+    Up to their first difference they are equal; what follows it has to be equal too.
+    """
+    differ = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
 
-def one_word_apart(a: Column, b: Column) -> Column:
-    """Whether two word arrays are equal or one substitution, deletion or insertion apart."""
-    changed = F.size(F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: ~p["a"].eqNullSafe(p["b"])))
-    return (
-        F.when(F.size(a) == F.size(b), changed <= 1)
-        .when(F.size(a) == F.size(b) + 1, _without_one(a, b))
-        .when(F.size(b) == F.size(a) + 1, _without_one(b, a))
-        .otherwise(False)
-    )
+    def same_rest(at: Column) -> Column:
+        return (F.abs(F.size(a) - F.size(b)) <= 1) & (
+            F.slice(a, at + (F.size(a) >= F.size(b)).cast("int"), F.size(a)) == F.slice(b, at + (F.size(b) >= F.size(a)).cast("int"), F.size(b))
+        )
+
+    return F.get(F.transform(F.array(F.greatest(differ, F.lit(1)).cast("int")), same_rest), 0)
 
 
 def _ends(content: Column, n: Column) -> Column:
@@ -66,28 +65,35 @@ def _ends(content: Column, n: Column) -> Column:
     return F.when(half(n) == half(n - 1), pair(half(n))).otherwise(F.concat(pair(half(n)), pair(half(n - 1))))
 
 
-def _near_lines(lines: DataFrame) -> DataFrame:
+def _kept(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _near_lines(lines: DataFrame, folder: str) -> DataFrame:
     """``id`` of each line that a different, earlier one is one word apart from.
 
     ``lines`` has id, first (where it first stands) and words; equal rows count once.
+    The lines and their neighbourhoods are made once and kept in ``folder``.
     """
-    packed = lines.groupBy("id").agg(F.min(F.array(F.struct("first", "words"))).alias("packed"))
-    lines = packed.select("id", F.inline(F.transform("packed", lambda x: F.struct(x["first"].alias("first"), x["words"].alias("words")))))
+    once = lines.groupBy("id").agg(F.min(F.struct("first", "words")).alias("line"))
+    lines = _kept(once.select("id", "line.first", "line.words"), f"{folder}/likely")
 
     # The exclusive-or of the hashes of all words, each with its place, stands for a line.
-    # Without one of them, the words after it move up by a place.
+    # Without one of them, the words after it move up by a place.  Sums over the words after
+    # a place are those over all words less those up to it, so one pass over a line is enough.
     spread = lines.select("id", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     hashes = spread.select("id", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
     line = Window.partitionBy("id").orderBy("i")
-    every, before, after = (line.rowsBetween(a, b) for a, b in ((Window.unboundedPreceding, Window.unboundedFollowing), (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
-    nothing = F.lit(0).cast("long")
+    every, so_far = (line.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, Window.currentRow))
     summed = hashes.select(
         "id", "n", "i", F.bit_xor("here").over(every).alias("whole"),
-        F.coalesce(F.bit_xor("here").over(before), nothing).bitwiseXOR(F.coalesce(F.bit_xor("moved").over(after), nothing)).alias("rest"),
+        F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")).alias("before"),
+        F.bit_xor("moved").over(every).bitwiseXOR(F.bit_xor("moved").over(so_far)).alias("after"),
     )
     whole = F.struct(F.col("whole").alias("key"), F.lit(-1).alias("gap"))
-    gap = F.struct(F.col("rest").alias("key"), F.col("i").alias("gap"))
-    variants = summed.select("id", "n", F.inline(F.when(F.col("i") == 0, F.array(gap, whole)).otherwise(F.array(gap))))
+    gap = F.struct(F.col("before").bitwiseXOR(F.col("after")).alias("key"), F.col("i").alias("gap"))
+    variants = _kept(summed.select("id", "n", F.inline(F.when(F.col("i") == 0, F.array(gap, whole)).otherwise(F.array(gap)))), f"{folder}/variants")
     common = variants.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("key")
     met = variants.join(common, "key").join(lines.select("id", "first"), "id")
 
@@ -124,8 +130,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.where(F.col("content").rlike(r"[^ \t-\r]")).withColumn("plain", _plain(F.col("content")))
     lines = lines.withColumn("n", F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1)
     folder = f"{shared_folder(spark)}/lines-{uuid.uuid4().hex}"
-    lines.select("key", "line", F.xxhash64("content").alias("id"), F.when(F.col("n") >= MIN_WORDS, _ends(F.col("plain"), F.col("n"))).alias("ends")).write.parquet(folder)
-    places = spark.read.parquet(folder)
+    lines.select("key", "line", F.xxhash64("content").alias("id"), F.when(F.col("n") >= MIN_WORDS, _ends(F.col("plain"), F.col("n"))).alias("ends")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
 
     ends = places.select("id", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("end")
@@ -139,7 +145,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     found = packed.join(wanted, "key")
     found = found.select("wanted", F.explode(F.transform("row", lambda r: F.split(r["text"], "\n"))).alias("lines"))
     found = found.select(F.inline(F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["first"].alias("first"), F.split(_plain(F.get("lines", w["first"]["line"])), " ").alias("words")))))
-    near = _near_lines(found).withColumn("near", F.lit(True))
+    near = _near_lines(found, folder).withColumn("near", F.lit(True))
 
     repeated = different.join(near, "id", "left").where("near or first < last").select("id", "first", "near")
     gone = places.join(repeated, "id").where("near or place > first")

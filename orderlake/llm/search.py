@@ -1,130 +1,174 @@
 """Exact BM25 top-k search over an inverted index with block-max pruning.
 
-Documents are dealt to shards of bounded size.  Each shard keeps, for every
-term and block of documents, the highest weight the term has there.  A query
-adds these up to a bound for each block, visits blocks from the highest bound
-down and stops when no bound reaches its k-th best score.  Term and length
-statistics cover all documents, so the shards' results merge exactly.
+The index comes in shards of bounded size, each made once, where its documents
+are.  It keeps, for every term and block of documents, the highest weight the
+term has there.  These add up to a bound for each query and block.  A query
+visits its most promising blocks first and after that only blocks whose bound
+reaches its k-th best score.  Term and length statistics cover all documents,
+so the shards' results merge exactly.
+
+Texts never cross the network.  The queries' weighted terms are written to the
+shared folder, from where every task reads them a few hundred at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.pieces import LOWER, text_batches
-from orderlake.llm.storage import saved
+from orderlake.llm.storage import saved, shared_folder
 from orderlake.llm.substrings import words
 
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
+#: So many of a shard's most frequent terms are kept as rows of a matrix, which is faster than a long posting list.
+MATRIX_TERMS = 1024
 
 
-def term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count) of each different term of each text, and the texts' lengths in words."""
+def term_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(different terms in order, and for each term and text that has it: term number, text, count; the texts' lengths in words)."""
     names, ends = words(LOWER[data], offsets)
-    text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    order = np.lexsort((names, text))
-    text, names = text[order], names[order].view(np.int64)
-    new = np.append(True, (text[1:] != text[:-1]) | (names[1:] != names[:-1]))[:len(names)]
-    at = np.flatnonzero(new)
-    return text[at], names[at], np.diff(np.append(at, len(names))), np.diff(ends)
+    coded = pa.array(names.view(np.int64)).dictionary_encode()
+    terms, texts = coded.dictionary.to_numpy(), len(ends) - 1
+    order = np.argsort(terms)
+    number = np.empty(len(terms), np.int64)
+    number[order] = np.arange(len(terms))
+    text = np.repeat(np.arange(texts), np.diff(ends))
+    pairs = np.sort(number[coded.indices.to_numpy()] * texts + text)
+    at = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return terms[order], *np.divmod(pairs[at], max(texts, 1)), np.diff(at, append=len(pairs)), np.diff(ends)
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_batches(batches, "text"):
-        text, term, count, _ = term_counts(data, offsets)
-        yield pa.RecordBatch.from_pydict({"query_id": rows.column("doc_id").take(pa.array(text)), "term": term, "count": count})
+        terms, term, text, count, _ = term_counts(data, offsets)
+        yield pa.RecordBatch.from_pydict({"query_id": rows.column("doc_id").take(pa.array(text)), "term": terms[term], "count": count})
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, offsets in text_batches(batches, "text"):
-        _, term, _, lengths = term_counts(data, offsets)
-        term, docs = np.unique(term, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"term": pa.array([*term.tolist(), None], pa.int64()), "docs": np.append(docs, len(lengths)), "words": np.append(np.zeros_like(docs), lengths.sum())})
+    for _, data, offsets in text_batches(batches, "text", 16 << 20):
+        terms, term, _, _, lengths = term_counts(data, offsets)
+        docs = np.append(np.bincount(term, minlength=len(terms)), len(lengths))
+        yield pa.RecordBatch.from_pydict({"term": pa.array([*terms.tolist(), None], pa.int64()), "docs": docs, "words": np.append(np.zeros_like(terms), lengths.sum())})
+
+
+def runs(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of each run of ``counts``, one run after the other."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
 class Shard:
-    """The inverted index of some documents, for the terms that queries ask for."""
-
-    def __init__(self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, asked: np.ndarray, mean_length: float):
-        text, term, count, lengths = term_counts(data, offsets)
-        known = np.isin(term, asked)
-        text, term, count = text[known], term[known], count[known]
-        order = np.lexsort((text, term))
-        self.doc_ids, self.doc, term, count = doc_ids, text[order], term[order], count[order]
-        self.weight = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.doc] / mean_length))
-        block = self.doc // BLOCK_DOCS
-        at = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[:len(term)])
-        self.first, self.last, self.block = at, np.append(at[1:], len(term)), block[at]
-        self.most = np.maximum.reduceat(self.weight, at) if len(at) else self.weight
-        self.terms, begin = np.unique(term[at], return_index=True)
-        self.begin = np.append(begin, len(at))
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` best (score, doc_id); equal scores by the lower id."""
-        place = np.searchsorted(self.terms, terms)
-        found = np.append(self.terms, 0)[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        found &= place < len(self.terms)
-        place, weights = place[found], weights[found]
+    """The inverted index of some documents.
+
+    Frequent terms have a matrix of weights; the others have posting lists, cut
+    where a new block of documents begins.  A copy of the matrix in single
+    precision finds the candidates, whose scores are then added up exactly.
+    """
+
+    def __init__(self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, mean_length: float):
+        self.terms, term, doc, count, lengths = term_counts(data, offsets)
+        self.doc_ids, self.blocks = doc_ids, len(doc_ids) // BLOCK_DOCS + 1
+        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean_length))
+        often = np.zeros(len(self.terms), bool)
+        often[np.argsort(-np.bincount(term, minlength=len(self.terms)), kind="stable")[:MATRIX_TERMS]] = True
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.matrix = np.zeros((self.blocks * BLOCK_DOCS, int(often.sum())))
+        dense = often[term]
+        self.matrix[doc[dense], self.row[term[dense]]] = weight[dense]
+        self.quick = np.ascontiguousarray(self.matrix.reshape(self.blocks, BLOCK_DOCS, -1).transpose(0, 2, 1), np.float32)
+        self.highest = self.quick.max(2).T
+
+        term, self.doc, self.weight = term[~dense], doc[~dense], weight[~dense]
+        part = term * self.blocks + self.doc // BLOCK_DOCS
+        self.first = np.flatnonzero(np.diff(part, prepend=-1))
+        self.count, self.block = np.diff(self.first, append=len(part)), part[self.first] % self.blocks
+        self.most = np.maximum.reduceat(self.weight, self.first) if len(part) else self.weight
+        self.begin = np.searchsorted(term[self.first], np.arange(len(self.terms) + 1))
+
+    def top(self, queries: int, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, doc_id, score) of the ``k`` best of each query; equal scores by the lower id.
+
+        ``query``, ``terms`` and ``weights`` hold all terms of all queries.
+        """
+        place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+        known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        query, place, weights = query[known], place[known], weights[known]
+        row = self.row[place]
+        asked = np.zeros((queries, self.matrix.shape[1]))
+        asked[query[row >= 0], row[row >= 0]] = weights[row >= 0]
+        quick = asked.astype(np.float32)
         sizes = self.begin[place + 1] - self.begin[place]
-        entry = np.arange(sizes.sum()) + np.repeat(self.begin[place] - np.cumsum(sizes) + sizes, sizes)
-        asked, block = np.repeat(weights, sizes), self.block[entry]
-        bounds = np.bincount(block, asked * self.most[entry], minlength=len(self.doc_ids) // BLOCK_DOCS + 1)
-        order = np.argsort(-bounds)
-        best: list[tuple[float, int]] = []
-        at, width = 0, 4
-        while at < len(order) and bounds[order[at]] > 0 and (len(best) < k or bounds[order[at]] >= -best[-1][0] - 1e-6):
-            chosen = np.zeros(len(bounds), bool)
-            chosen[order[at:at + width]] = True
-            here = chosen[block]
-            first, counts = self.first[entry[here]], self.last[entry[here]] - self.first[entry[here]]
-            posting = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-            scores = np.round(np.bincount(self.doc[posting], np.repeat(asked[here], counts) * self.weight[posting]), 6)
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-            docs = np.flatnonzero((scores >= least) & (scores > 0))
-            best = sorted([*best, *zip((-scores[docs]).tolist(), self.doc_ids[docs].tolist())])[:k]
-            at, width = at + width, 2 * width
-        return [(-score, doc) for score, doc in best]
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def top_documents(queries: DataFrame, docs: DataFrame, k: int = 10, shard_docs: int = 20_000, block_queries: int = 5_000) -> DataFrame:
+        part = runs(self.begin[place], sizes)
+        at, weights = np.repeat(query, sizes) * self.blocks + self.block[part], np.repeat(weights, sizes)
+        bounds = quick @ self.highest + np.bincount(at, weights * self.most[part], queries * self.blocks).reshape(queries, -1)
+        scores, listed = np.zeros((2, queries, self.blocks, BLOCK_DOCS))  # all terms; only those with posting lists
+
+        def visit(chosen: np.ndarray) -> None:
+            here = np.flatnonzero(chosen.reshape(-1)[at])
+            first, counts = self.first[part[here]], self.count[part[here]]
+            posting = runs(first, counts)
+            cell = np.repeat(at[here] * BLOCK_DOCS, counts) + self.doc[posting] % BLOCK_DOCS
+            listed.reshape(-1)[:] += np.bincount(cell, np.repeat(weights[here], counts) * self.weight[posting], listed.size)
+            for b in np.flatnonzero(chosen.any(0)):
+                who = np.flatnonzero(chosen[:, b])
+                scores[who, b] = quick[who] @ self.quick[b] + listed[who, b]
+
+        def least() -> np.ndarray:
+            """The k-th best score so far, less what single precision may have added."""
+            flat = scores.reshape(queries, -1)
+            return np.partition(flat, -k, 1)[:, -k, None] * (1 - 1e-4) if flat.shape[1] > k else np.zeros((queries, 1))
+
+        second = np.partition(bounds, -min(2, self.blocks), 1)[:, -min(2, self.blocks), None]
+        visit((bounds >= second) & (bounds > 0))
+        visit((bounds < second) & (bounds > 0) & (bounds >= least() * (1 - 1e-4)))
+        flat = scores.reshape(queries, -1)
+        query, doc = np.nonzero((flat > 0) & (flat >= least()))
+        exact = np.concatenate([np.einsum("ij,ij->i", asked[query[i:i + 4096]], self.matrix[doc[i:i + 4096]]) for i in range(0, len(query) + 1, 4096)])
+        ids, found = self.doc_ids[doc], np.round(exact + listed.reshape(queries, -1)[query, doc], 6)
+        order = np.lexsort((ids, -found, query))
+        query, ids, found = query[order], ids[order], found[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[best], ids[best], found[best]
+
+
+def top_documents(queries: DataFrame, docs: DataFrame, k: int = 10, shard_bytes: int = 16 << 20, block_queries: int = 500) -> DataFrame:
     """(query_id, rank, doc_id, score): the ``k`` best documents for the whole text of each query.
 
     ``queries`` and ``docs`` have doc_id and text.  A document may find itself.
     Queries without words, and terms that no document has, find nothing; null
-    texts have no words; rows without doc_id are left out.  Shards and blocks of
-    queries bound what one task holds.
+    texts have no words; rows without doc_id are left out, and so are repeated
+    rows of one query.  A task holds the index of ``shard_bytes`` of text and
+    ``block_queries`` queries at a time.
     """
-    docs, queries = (x.where("doc_id is not null").select("doc_id", "text") for x in (docs, queries))
+    spark = docs.sparkSession
+    docs, queries = (x.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text") for x in (docs, queries))
     counted = saved(docs.mapInArrow(_frequencies, "term long, docs long, words long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")))
     total = counted.where("term is null").first()
     count, length = (total.docs, max(total.words / total.docs, 1.0)) if total else (0, 1.0)
     rarity = F.log1p((count - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    asked = queries.mapInArrow(_terms, "query_id long, term long, count long").join(counted, "term")
-    asked = saved(asked.groupBy("query_id").agg(F.collect_list(F.struct("term", (F.col("count") * rarity).alias("weight"))).alias("terms")))
-    shards, blocks = count // shard_docs + 1, asked.count() // block_queries + 1
-
-    def search(_: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
-        if len(shard) and len(block):
-            lists = [(q, *map(np.asarray, (t.field("term"), t.field("weight")))) for q, t in zip(block["query_id"].to_pylist(), (x.values for x in block["terms"]))]
-            (rows, data, offsets), = text_batches(iter(shard.combine_chunks().to_batches()), "text", 1 << 62)
-            index = Shard(rows.column("doc_id").to_numpy(), data, offsets, np.unique(np.concatenate([t for _, t, _ in lists])), length)
-            found = [(q, doc, score) for q, terms, weights in lists for score, doc in index.top(terms, weights, k)]
-        q, doc, score = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(q, pa.int64()), "doc_id": pa.array(doc, pa.int64()), "score": pa.array(score, pa.float64())})
-
-    left = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), _each(blocks).alias("block"))
-    right = asked.select("query_id", "terms", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"), _each(shards).alias("shard"))
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search, "query_id long, doc_id long, score double")
+    asked = queries.mapInArrow(_terms, "query_id long, term long, count long").groupBy("query_id", "term").agg(F.max("count").alias("count")).join(counted, "term")
+    folder = f"{shared_folder(spark)}/queries-{uuid.uuid4().hex}"
+    asked.groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(F.col("count") * rarity).alias("weights")).write.parquet(folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for rows, data, offsets in text_batches(batches, "text", shard_bytes):
+            shard = Shard(rows.column("doc_id").to_numpy(), data, offsets, length)
+            for block in ds.dataset(root, filesystem=system, format="parquet").to_batches(batch_size=block_queries, batch_readahead=1, fragment_readahead=1):
+                if len(block):
+                    terms, weights = block.column("terms"), block.column("weights").flatten().to_numpy()
+                    query = np.repeat(np.arange(len(block)), terms.value_lengths().to_numpy())
+                    query, doc, score = shard.top(len(block), query, terms.flatten().to_numpy(), weights, k)
+                    yield pa.RecordBatch.from_pydict({"query_id": block.column("query_id").take(pa.array(query)), "doc_id": doc, "score": score})
+
+    found = docs.mapInArrow(search, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)

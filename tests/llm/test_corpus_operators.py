@@ -196,7 +196,7 @@ def test_search_scores(spark, texts):
     docs, mean = Counter(w for c in counts for w in c), sum(c.total() for c in counts) / len(counts)
     frame = table(spark, texts)
     found = defaultdict(list)
-    for row in sorted(search.top_documents(frame.where("doc_id % 5 = 0"), frame, 4, shard_docs=20, block_queries=5).collect()):
+    for row in sorted(search.top_documents(frame.where("doc_id % 5 = 0"), frame, 4, shard_bytes=3000, block_queries=5).collect()):
         found[row.query_id].append(row.score)
     for i in range(0, len(texts), 5):
         weight = {w: n * math.log(1 + (len(texts) - docs[w] + 0.5) / (docs[w] + 0.5)) for w, n in counts[i].items()}
