@@ -1,16 +1,18 @@
 """Toxicity by a weighted lexicon, matched with an Aho-Corasick automaton.
 
-Texts are folded first: look-alike letters of other scripts and digits that
-stand for letters become plain letters, and everything between words becomes
-one kind of gap.  The lexicon holds word beginnings; their weights are learned
-from labelled documents.  Exception phrases cancel the entry that starts where
-they start.  The weights found are summed, set against the length of the text
+Texts are folded first: accents and invisible characters go, look-alike letters
+of other scripts and digits that stand for letters become plain letters, and
+whatever lies between words becomes a single gap.  The lexicon holds word
+beginnings; their weights are learned from labelled documents.  Exception
+phrases, some given and more learned from harmless documents, cancel the entry
+that starts where they start.  The weights found are summed, set against the length of the text
 and turned into a chance.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,20 +30,22 @@ from orderlake.llm.storage import saved
 LOOK_ALIKES = str.maketrans("авеикмнорстухіјѕԁɡαβεικνορτυχ", "abeukmhopctyxijsdgabeikvoptux")
 #: Digits and signs that stand for letters.
 STAND_INS = str.maketrans("0134578@$", "oieastbas")
-FOREIGN = re.compile("[ɐ-ԯ！-～]")
-GAPS = str.maketrans({c: " " for c in "\t\n\v\f\r!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"})
+#: What an ASCII character becomes: a plain letter or a gap.
+PLAIN = {c: " " for c in range(128) if not chr(c).isalpha()} | {c: chr(c).lower() for c in range(65, 91)} | STAND_INS
+#: Accents, once they stand apart from their letters, and characters without a width.
+HIDDEN = re.compile("[\u00ad\u0300-\u036f\u180e\u200b-\u200f\u202a-\u202e\u2060-\u206f\ufe00-\ufe0f\ufeff]+")
+GAPS = re.compile(r"[\W\d_]+")
 #: Harmless phrases that begin with a word of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "scumble", "stupid simple")
 PREFIXES = (4, 5, 6, 7, 8, 10, 12)
 
 
 def fold(text: str) -> str:
-    """Lower-case text with a gap before each word, in plain letters where others stand for them."""
-    text = text.lower()
-    if FOREIGN.search(text):
-        wide = {c: c - 0xFEE0 for c in range(0xFF01, 0xFF5F)}
-        text = text.translate(wide).translate(LOOK_ALIKES)
-    return " " + text.translate(STAND_INS).translate(GAPS)
+    """The words of a text in plain lower-case letters where others stand for them, a space before and after each."""
+    if not text.isascii():
+        text = HIDDEN.sub("", unicodedata.normalize("NFKD", text)).lower().translate(LOOK_ALIKES | STAND_INS)
+        text = GAPS.sub(" ", text)
+    return f" {' '.join(text.translate(PLAIN).split())} "
 
 
 @dataclass
@@ -64,7 +68,8 @@ class ToxicityModel:
             for word, weight in self.weights.items():
                 self.automaton.add_word(" " + word, (len(word), weight))
             for phrase in self.exceptions:
-                self.automaton.add_word(" " + phrase, (len(phrase), -1.0))
+                for whole in (phrase, phrase + "s"):
+                    self.automaton.add_word(f" {whole} ", (len(whole) + 1, -1.0))
             self.automaton.make_automaton()
         if not len(self.automaton):
             return 0.0
@@ -76,7 +81,7 @@ class ToxicityModel:
     def density(self, text: str) -> float:
         """The weight found for the length of the text, on a log scale; a lone hit in a long text still shows."""
         folded = fold(text)
-        return float(np.log1p(1000 * self.found(folded) / np.sqrt(1 + folded.count(" "))))
+        return float(np.log1p(1000 * self.found(folded) / np.sqrt(folded.count(" "))))
 
     def score(self, density: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * density + self.offset, -50, 50)))
@@ -139,6 +144,24 @@ def learn_lexicon(sample: DataFrame, least_docs: int = 8, purity: float = 0.95,
     return lexicon
 
 
+def learn_exceptions(sample: DataFrame, lexicon: dict[str, float], least_docs: int = 3, size: int = 5000) -> tuple[str, ...]:
+    """Two-word phrases that begin with a lexicon entry and stand in ``least_docs`` harmless documents but in no toxic one."""
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                words = fold(text).split()
+                counts.update((phrase, toxic) for phrase in {f"{w} {after}" for w, after in zip(words, words[1:]) if any(w[:n] in lexicon for n in PREFIXES)})
+            yield pa.RecordBatch.from_pydict({
+                "phrase": pa.array([p for p, _ in counts], pa.string()), "toxic": pa.array([t for _, t in counts], pa.int64()), "docs": pa.array(counts.values(), pa.int64()),
+            })
+
+    found = sample.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(phrases, "phrase string, toxic long, docs long")
+    found = found.groupBy("phrase").agg(F.sum("docs").alias("docs"), F.max("toxic").alias("toxic"))
+    return tuple(r.phrase for r in found.where((F.col("toxic") == 0) & (F.col("docs") >= least_docs)).orderBy(F.desc("docs"), "phrase").limit(size).collect())
+
+
 def fit_scale(density: np.ndarray, toxic: np.ndarray, steps: int = 50, ridge: float = 1e-3) -> tuple[float, float]:
     """Slope and offset of a logistic regression, by Newton's method."""
     x, beta = np.stack([density, np.ones_like(density)], 1), np.zeros(2)
@@ -163,7 +186,8 @@ def densities(docs: DataFrame, model: ToxicityModel, kept: str, kind: str) -> Da
 def train(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> ToxicityModel:
     """Learn the lexicon from a sample of about ``rows`` labelled documents and fit the scale on half of it."""
     sample = saved(labelled_sample(docs, labels, rows))
-    model = ToxicityModel(learn_lexicon(sample))
+    lexicon = learn_lexicon(sample)
+    model = ToxicityModel(lexicon, tuple(dict.fromkeys([*EXCEPTIONS, *learn_exceptions(sample, lexicon)])))
     known = densities(sample.where("half = 1"), model, "toxic", "long").toPandas()
     if known.toxic.nunique() == 2:
         model.slope, model.offset = fit_scale(known.density.to_numpy(), known.toxic.to_numpy(float))

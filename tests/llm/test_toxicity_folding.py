@@ -1,0 +1,46 @@
+"""Toxicity: folding of disguised words and matching, on texts made up for the tests."""
+
+import random
+
+import pytest
+
+from orderlake.llm.toxicity import ToxicityModel, fold, learn_exceptions
+
+MODEL = ToxicityModel({"idiot": 2.0, "trash": 3.0})
+
+
+@pytest.mark.parametrize("text", ["idiot", "“idiot”", "—idiot", "an idiot", "ïdiot", "id​iot", "1d10t", "іdіоt", "ｉｄｉｏｔ", "IDIOTS!", "«Idiot»…"])
+def test_disguised_words_are_found(text):
+    assert MODEL.found(fold(text)) == 2
+
+
+def test_exceptions_end_with_a_word():
+    assert [MODEL.found(fold(t)) for t in ("the trash can", "two trash-cans.", "trash cannot", "trash")] == [0, 0, 3, 3]
+
+
+def test_only_words_count_for_the_length():
+    assert MODEL.density("an idiot" + " " * 2000) == MODEL.density("an idiot") == MODEL.density("an ... idiot —")
+    assert MODEL.density("") == MODEL.density(" \n") == 0
+
+
+def test_matches_like_a_plain_search():
+    draw = random.Random(2)
+
+    def letters(n):
+        return "".join(draw.choices("ab", k=n))
+
+    for _ in range(200):
+        weights = {letters(draw.randint(1, 4)): draw.randint(1, 9) for _ in range(4)}
+        phrases = tuple({f"{letters(2)} {letters(1)}" for _ in range(2)})
+        words = [letters(draw.randint(1, 5)) for _ in range(draw.randint(0, 12))]
+        expected = 0
+        for at, word in enumerate(words):
+            if not any(" ".join(words[at:at + 2]) in (p, p + "s") for p in phrases):
+                expected += max((w for start, w in weights.items() if word.startswith(start)), default=0)
+        assert ToxicityModel(weights, phrases).found(fold(" ".join(words))) == expected
+
+
+def test_exceptions_are_learned_from_harmless_texts(spark):
+    rows = [("put it in the trash bucket", 0)] * 3 + [("trash talk", 0)] * 3 + [("trash talk from you", 1), ("trash heap", 0)]
+    sample = spark.createDataFrame(rows, "text string, toxic int")
+    assert learn_exceptions(sample, {"trash": 3.0}) == ("trash bucket",)
