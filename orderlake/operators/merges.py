@@ -88,3 +88,16 @@ def load_corrections(loads: DataFrame, load: str = "load_no") -> DataFrame:
         F.sum("total_orders").alias("net_orders"),
         F.round(F.sum(as_money(F.col("total_gmv"))), 2).cast("double").alias("net_gmv"),
     ).orderBy(load)
+
+
+def version_history(loads: DataFrame, key: str, attributes: list[str], load: str = "load_no") -> DataFrame:
+    """Every version of each ``key``, with the loads between which its ``attributes`` held.
+
+    A version begins with a load that changes an attribute and ends where the
+    next one begins; the current one has no ``to_load``.  Loads that send a key
+    again unchanged, or not at all, leave its version as it is.
+    """
+    in_order = Window.partitionBy(key).orderBy(load)
+    values = F.struct(*attributes)
+    starts = loads.withColumn("_before", F.lag(values).over(in_order)).where(~F.col("_before").eqNullSafe(values))
+    return starts.select(key, F.col(load).alias("from_load"), F.lead(load).over(in_order).alias("to_load"), *attributes)

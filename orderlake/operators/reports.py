@@ -314,6 +314,26 @@ def landing_date() -> Column:
     return F.coalesce(parse_date_key(F.col("date")), F.to_date(parse_instant(F.col("ingested_at"))))
 
 
+def profile_days(bronze: DataFrame, fields: list[str]) -> DataFrame:
+    """For each landing date and field: rows, nulls, different values and those that no earlier date has.
+
+    Equal values of a date are counted first, so a value that most rows share
+    costs no more than a rare one.  A date without a key comes last.
+    """
+    def text(field: str) -> Column:
+        column = F.col(field)
+        return ((column + F.lit(0.0)) if bronze.schema[field].dataType.simpleString() == "double" else column).cast("string")  # -0.0 is 0.0
+
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), text(f).alias("value")) for f in fields])
+    counted = bronze.select(landing_date().alias("date_key"), F.inline(pairs)).groupBy("date_key", "field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    seen = F.row_number().over(Window.partitionBy("field", "value").orderBy(F.asc_nulls_last("date_key")))
+    known = F.col("value").isNotNull()
+    return counted.withColumn("_seen", seen).groupBy("date_key", "field").agg(
+        F.sum("rows").alias("rows"), F.coalesce(F.sum(F.when(~known, F.col("rows"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.count_if(known & (F.col("_seen") == 1)).alias("new_values"),
+    )
+
+
 def bronze_date_partitions(bronze: DataFrame) -> DataFrame:
     """Rows per repaired landing date: the date key when valid, else the arrival's UTC date."""
     valid = parse_date_key(F.col("date"))

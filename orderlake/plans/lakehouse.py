@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from orderlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMAS, SILVE
 from orderlake.session import ensure_utc, lake_path
 from orderlake.sources.changes import KeyedTable
 from orderlake.sources.lake import Lake, LakeConflict, source_mark
-from orderlake.sources.tables import read_table, table_path, write_partitioned, write_snapshot
-
+from orderlake.sources.sized import file_report, write_sized
+from orderlake.sources.tables import TARGET_BYTES, read_table, table_path, write_partitioned, write_snapshot
 
 log = logging.getLogger("orderlake")
 
@@ -93,17 +94,19 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ Gold
 
+GOLD_BUILDERS = {
+    "fact_orders": gold.fact_orders,
+    "dim_seller": gold.dim_seller,
+    "dim_product": gold.dim_product,
+    "agg_seller_daily": gold.agg_seller_daily,
+}
+
+
 def build_gold_tables(spark: SparkSession, silver_flat: str, gold_dir: str) -> dict:
     """Write the four Gold tables from the Silver snapshot at ``silver_flat``."""
     silver_df = spark.read.schema(SILVER_SCHEMA).parquet(silver_flat)
-    builders = {
-        "fact_orders": gold.fact_orders,
-        "dim_seller": gold.dim_seller,
-        "dim_product": gold.dim_product,
-        "agg_seller_daily": gold.agg_seller_daily,
-    }
     paths = {}
-    for name, build in builders.items():
+    for name, build in GOLD_BUILDERS.items():
         paths[name] = f"{gold_dir}/{name}"
         write_snapshot(build(silver_df), paths[name])
     return paths
@@ -179,6 +182,28 @@ def build_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_lake(spark, bronze(spark, data_dir), lake_folder(spark, data_dir), source=mark, rules=BUILD_RULES)[1]
 
 
+def store_sized_lake(spark: SparkSession, bronze_df: DataFrame, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Write Silver and Gold under ``root`` in files of about ``target_bytes``; a row for each table with its files.
+
+    Silver is also written by order date and category.  An empty category and a
+    missing one share a folder; its files keep ``category`` itself.
+    """
+    write_sized(silver.build_silver(bronze_df), f"{root}/silver", SILVER_SCHEMA, target_bytes=target_bytes)
+    silver_df = spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/silver")
+    keyed, keys = silver_df.withColumn("category_key", F.nullif("category", F.lit(""))), ("order_date", "category_key")
+    write_sized(keyed, f"{root}/silver_partitioned", keyed.schema, keys, target_bytes)
+    written = [file_report(spark, "silver", f"{root}/silver", SILVER_SCHEMA), file_report(spark, "silver_partitioned", f"{root}/silver_partitioned", keyed.schema, keys)]
+    for name, build in GOLD_BUILDERS.items():
+        write_sized(build(silver_df), f"{root}/{name}", GOLD_SCHEMAS[name], target_bytes=target_bytes)
+        written.append(file_report(spark, name, f"{root}/{name}", GOLD_SCHEMAS[name]))
+    return reduce(DataFrame.unionAll, written)
+
+
+def write_sized_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver and Gold so that neither tiny nor huge files build up; report each table's files."""
+    return store_sized_lake(spark, bronze(spark, data_dir), lake_path(spark, "sized_lake", table_path(data_dir, "bronze_orders")))
+
+
 def stored_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The stored lake of a data folder.
 

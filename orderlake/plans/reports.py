@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import reports, silver
 from orderlake.plans.lakehouse import bronze, stored_gold, stored_silver
+from orderlake.schemas import EVENT_COLUMNS
 from orderlake.session import lake_path
 from orderlake.sources.tables import table_path, write_snapshot
 
@@ -193,6 +194,11 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.buyer_cohort_retention(stored_gold(spark, data_dir)["fact_orders"])
 
 
+def profile_bronze_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, values and new values of every event field by landing date, to notice what a producer changed."""
+    return reports.profile_days(bronze(spark, data_dir), EVENT_COLUMNS)
+
+
 def seller_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each seller's orders take from creation to delivery."""
     return reports.seller_delivery_times(bronze(spark, data_dir))

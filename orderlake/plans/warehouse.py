@@ -41,6 +41,11 @@ def merge_product_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product, to see since when a name, category, seller or price holds."""
+    return merges.version_history(_loads(spark, data_dir, "product_loads"), "product_id", ["product_name", "category", "seller_id", "base_price"])
+
+
 def merge_rollup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum ``counts`` and exact ``amounts`` per ``keys``; drop groups whose sums are all zero."""
     loads = _loads(spark, data_dir, "rollup_loads")

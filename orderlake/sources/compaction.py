@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.sources.lake import Lake
-
-TARGET_BYTES = 128 << 20
+from orderlake.sources.tables import TARGET_BYTES
 
 
 def add_load(lake: Lake, name: str, rows: DataFrame, key: str) -> Lake:

@@ -50,9 +50,23 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def output_ranges(df: DataFrame) -> int:
-    """Number of range partitions (write tasks) for a partitioned or clustered write."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Size of a written file to aim for.
+TARGET_BYTES = 128 << 20
+
+
+def output_ranges(df: DataFrame, target_bytes: int = TARGET_BYTES) -> int:
+    """Number of range partitions (write tasks) for a clustered write: its size over the target.
+
+    The size is the optimizer's: for rows read from stored tables, their files
+    after column pruning.  Where it knows none, the shuffle setting decides.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sources = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = min(sources, int(str(plan.stats().sizeInBytes())))  # joins multiply sizes, so their inputs set a limit
+    if size >= 1 << 60:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, round(size / target_bytes))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], spread_by: list[str]) -> None:
@@ -61,14 +75,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sprea
     Rows are range-partitioned on the partition columns and then on
     ``spread_by``, so a large partition value is split over several tasks,
     small ones share a task, and each task writes few files.  The range
-    count is the session's shuffle-partition count, given explicitly so that
-    adaptive execution cannot merge the ranges into a few tasks that would
-    then write every partition folder one after another.  The overwrite is
+    count follows the data size, but is at least eight, as the many folders of
+    a small table take one task long to write one after another.  The overwrite is
     static: partitions that no longer have rows disappear.
     """
     keys = partition_cols + spread_by
     (
-        df.repartitionByRange(output_ranges(df), *keys)
+        df.repartitionByRange(max(8, output_ranges(df)), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
