@@ -123,7 +123,7 @@ def load_rollup(lake: Lake, batch: DataFrame, load: str) -> Lake:
     try:
         stored = LATEST_ORDERS.read(lake, LATEST_ORDERS.touched(changed)).join(changed.select("order_id"), "order_id", "left_semi")
         stored = stored.select(*changed.columns)
-        current = LATEST_ORDERS.winners(stored.unionByName(changed))
+        current = LATEST_ORDERS.winners(stored.unionByName(changed)) if lake.tables.get(LATEST_ORDERS.name) else changed
         moves = rollup.entries(silver.silver_of_state(current), 1).unionByName(rollup.entries(silver.silver_of_state(stored), -1))
         state, rows = lake.new_folder("rollup_state"), lake.new_folder("rollup_loads")
         rollup.add_up(moves).write.parquet(f"{lake.root}/{state}")

@@ -155,3 +155,19 @@ def test_rollup_loads_add_up_to_the_rollup(spark, sf_small, odd_dir, scratch_dir
             assert loads.where("total_orders = 0 and total_gmv = 0 and cancelled_orders = 0").count() == 0
         assert warehouse.load_rollup(lake, raw, "2026-03-20") is lake  # a load is applied once
         assert warehouse.read_rollup_load(warehouse.load_rollup(lake, raw, "all again"), "all again").count() == 0
+
+
+def test_rows_cross_the_network_no_more_than_needed(spark, sf_small, scratch_dir, monkeypatch):
+    from orderlake.plans import warehouse
+
+    compared, winners = [], KeyedTable.winners
+    monkeypatch.setattr(KeyedTable, "winners", lambda table, rows, *within: compared.append(within) or winners(table, rows, *within))
+    warehouse.load_rollup(Lake.open(spark, f"{scratch_dir}/first"), lakehouse.bronze(spark, sf_small), "all")
+    assert compared == []  # nothing is stored yet that the first load could be compared with
+
+    table = KeyedTable("pairs", "k", ("v",), PAIR, buckets=4)
+    lake = Lake.open(spark, f"{scratch_dir}/folded")
+    for version in (1, 2):
+        lake = table.apply(lake, spark.createDataFrame([(f"k{n}", version * n, "") for n in range(40)], PAIR))
+    assert compared == [("bucket",)]  # folded where the rows are written, without a second exchange
+    assert _rows(table.read(lake)) == sorted((f"k{n}", 2 * n, "") for n in range(40))
