@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -166,3 +168,15 @@ def test_attention_gradients():
         weight[spot] -= 2e-5
         assert (above - loss()) / 2e-5 == pytest.approx(change[spot], rel=1e-3)
         weight[:] = old
+
+
+def test_aligned_stretches_are_not_kept():
+    aligner = alignment.Aligner(*PATHS)
+    tracemalloc.start()
+    for chunk in range(4):
+        counts, names, _ = aligner.align(pa.array([f" w{chunk}x{n}".encode() for n in range(5000)], pa.large_binary()))
+        assert len(names) == len(counts) == 5000 and (counts > 0).all()
+    del counts, names, _
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 500_000
