@@ -56,3 +56,18 @@ def test_shards_give_what_one_index_gives(spark):
 def test_search_in_empty_tables(spark):
     empty, some = table(spark, []), table(spark, ["a b", None])
     assert [search.top_documents(q, d).count() for q, d in ((empty, empty), (empty, some), (some, empty))] == [0, 0, 0]
+
+
+def test_later_rounds_return_only_what_may_still_count(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(900)], k=draw.randint(1, 60))) for _ in range(600)]
+    frame = table(spark, texts)
+    once, rounds = (search.top_documents(frame.where("doc_id % 20 = 0"), frame, 5, first_docs=first).collect() for first in (1000, 40))
+    assert len(once) > 100 and sorted(r[:3] for r in once) == sorted(r[:3] for r in rounds)
+    assert search.round_limits(600, 40) == [37, 150, 600]
+
+    data, offsets = np.frombuffer(b"a b ca b da e fg h", np.uint8), np.array([0, 5, 10, 15, 18])
+    shard, names = search.Shard(np.arange(4), data, offsets, 3.0), search.term_counts(np.frombuffer(b"a b", np.uint8), np.array([0, 3]))[0]
+    _, ids, scores = shard.top(np.zeros(2, int), names, np.ones(2), 3, np.zeros(1))
+    assert ids.tolist() == [0, 1, 2] and scores[0] == scores[1] > scores[2]
+    assert shard.top(np.zeros(2, int), names, np.ones(2), 3, scores[:1])[1].tolist() == [0, 1]  # an equal score may win by its id
