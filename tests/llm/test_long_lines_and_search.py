@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,3 +72,13 @@ def test_later_rounds_return_only_what_may_still_count(spark):
     _, ids, scores = shard.top(np.zeros(2, int), names, np.ones(2), 3, np.zeros(1))
     assert ids.tolist() == [0, 1, 2] and scores[0] == scores[1] > scores[2]
     assert shard.top(np.zeros(2, int), names, np.ones(2), 3, scores[:1])[1].tolist() == [0, 1]  # an equal score may win by its id
+
+
+def test_counting_words_needs_little_more_memory_than_the_text():
+    text = " ".join(f"word{i % 5000}" for i in range(400_000)).encode()
+    data, offsets = np.frombuffer(text, np.uint8), np.linspace(0, len(text), 1001).astype(np.int64)
+    tracemalloc.start()
+    counts = search.term_counts(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts[4].sum() >= 400_000 and peak < 10 * len(text)
